@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.operators import analytics, archive, broods, coverage, events, quality, spatial, taxonomy
+from nestcensus.operators import (analytics, approx, archive, broods, coverage, events, graph, models, quality, spatial,
+                                  taxonomy, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
 from nestcensus.plans import metadata, publish
 from nestcensus.schemas import OCCURRENCE_COLUMNS
@@ -262,7 +263,43 @@ def extent_override_effect(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.extent_override_effect(t.brood, t.box_location, t.pop_codes, t.extent_overrides)
 
 
+def approx_sample_size(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sample_size(_brood(spark, folder))
+
+
+def approx_lay_day_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_lay_day_quantiles(_brood(spark, folder))
+
+
+def sampled_site_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return approx.sampled_site_points(t.brood, t.box_location)
+
+
+def trimmed_site_extent(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return trimming.trimmed_site_extent(t.brood, t.box_location, t.pop_codes)
+
+
+def site_linkage_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return graph.site_linkage_components(t.brood, t.box_location)
+
+
+def clutch_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.clutch_type_classifier(_brood(spark, folder))
+
+
+def lay_date_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.lay_date_imputation(_brood(spark, folder))
+
+
+def box_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return models.box_outlier_scores(t.brood, t.box_location, t.pop_codes)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "analytics", "archive", "broods", "coverage", "events", "quality", "spatial",
+    "DataFrame", "SparkSession", "analytics", "approx", "archive", "graph", "models", "trimming", "broods", "coverage", "events", "quality", "spatial",
     "taxonomy", "metadata", "publish", "archive_io", "read_table", "read_tables", "work_folder", "P",
     "OCCURRENCE_COLUMNS", "annotations"}]
