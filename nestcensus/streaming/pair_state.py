@@ -1,0 +1,44 @@
+"""Per-BroodID state of the breeding-pair stream: which version is counted.
+
+The function runs in Python workers; the module is pickled by value, so executors
+need only pandas, not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+FIRST = "first"
+DELTA_SCHEMA = "PopID string, BreedingSeason int, Species string, delta long"
+STATE_SCHEMA = "SubmittedAt timestamp_ntz, PopID string, BreedingSeason int, Species string, counted boolean"
+
+
+def count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per BroodID: withdraw the counted version when a newer one arrives, add the new one."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["SubmittedAt"].idxmax()]
+    out = []
+    if state.exists:
+        at, pop, season, species, counted = state.get
+        if pd.Timestamp(newest["SubmittedAt"]) <= pd.Timestamp(at):
+            return
+        if counted:
+            out.append((pop, season, species, -1))
+    is_first = newest["ClutchType_calculated"] == FIRST
+    season = None if pd.isna(newest["BreedingSeason"]) else int(newest["BreedingSeason"])
+    pop = None if pd.isna(newest["PopID"]) else newest["PopID"]
+    species = None if pd.isna(newest["Species"]) else newest["Species"]
+    if is_first:
+        out.append((pop, season, species, 1))
+    state.update((pd.Timestamp(newest["SubmittedAt"]).to_pydatetime(), pop, season, species, bool(is_first)))
+    if out:
+        df = pd.DataFrame(out, columns=["PopID", "BreedingSeason", "Species", "delta"])
+        yield df.astype({"BreedingSeason": "Int32", "delta": "int64"})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
