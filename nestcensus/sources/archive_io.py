@@ -9,6 +9,7 @@ from xml.sax.saxutils import quoteattr
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from nestcensus.schemas import EVENT_DDL, EVENT_ROW_TYPE, OCCURRENCE_DDL, OCCURRENCE_ROW_TYPE, term_iri
 from nestcensus.sources.csv import read_csv_folder, write_csv_folder
@@ -100,6 +101,12 @@ def read_occurrence(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_folder(spark, path, OCCURRENCE_DDL)
 
 
+def _as_array(doc: DataFrame, path: str):
+    """A repeated XML element as an array column, also when the document held it once."""
+    field = doc.select(path).schema.fields[0]
+    return F.col(path) if isinstance(field.dataType, ArrayType) else F.array(F.col(path))
+
+
 def descriptor_rows(spark: SparkSession, descriptor_dir: str) -> DataFrame:
     """The written descriptor parsed back with Spark's XML reader, one row per column entry.
 
@@ -110,7 +117,7 @@ def descriptor_rows(spark: SparkSession, descriptor_dir: str) -> DataFrame:
     for tag, file_name, key_tag in (("core", "event", "id"), ("extension", "occurrence", "coreid")):
         doc = (spark.read.format("xml").option("rowTag", tag).option("attributePrefix", "_")
                .option("inferSchema", "false").load(descriptor_dir))
-        fields = doc.select(F.col("_rowType").alias("row_type"), F.explode("field").alias("f")).select(
+        fields = doc.select(F.col("_rowType").alias("row_type"), F.explode(_as_array(doc, "field")).alias("f")).select(
             F.lit(file_name).alias("file"), "row_type", F.lit("field").alias("role"),
             F.col("f._index").cast("int").alias("index"), F.col("f._term").alias("term"))
         key = doc.select(F.lit(file_name).alias("file"), F.col("_rowType").alias("row_type"), F.lit(key_tag).alias("role"),
@@ -127,7 +134,7 @@ def descriptor_files(spark: SparkSession, descriptor_dir: str) -> DataFrame:
     parts = []
     for tag, file_name in (("core", "event"), ("extension", "occurrence")):
         doc = spark.read.format("xml").option("rowTag", tag).option("inferSchema", "false").load(descriptor_dir)
-        parts.append(doc.select(F.lit(file_name).alias("file"), F.explode("files.location").alias("location")))
+        parts.append(doc.select(F.lit(file_name).alias("file"), F.explode(_as_array(doc, "files.location")).alias("location")))
     return parts[0].unionByName(parts[1])
 
 
