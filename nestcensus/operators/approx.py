@@ -10,8 +10,9 @@ from nestcensus.operators.broods import first_clutches
 from nestcensus.operators.events import GROUP_KEYS
 from nestcensus.operators.spatial import BOX_COLUMNS, POSITION_KEYS, computed_extent, site_points
 
-# Relative standard deviation of the distinct-count sketch: 99% of estimates fall within ~2.6%.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (8192 registers per group):
+# 5% relative error is over 4 standard deviations.
+DISTINCT_RSD = 0.015
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 SAMPLE_SIZE = 200

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE
@@ -21,15 +21,16 @@ def current_broods(brood: DataFrame, columns: Sequence[str] | None = None) -> Da
 
     ``columns`` narrows what travels through the shuffle (BroodID and SubmittedAt are
     always kept), so a job that needs five columns does not move free-text notes.
-    The plan is one aggregate keyed on BroodID with a map-side partial step, so exact
-    repeats collapse before the exchange; versions of one clutch are few, so no key is hot.
+    The plan is one exchange on BroodID and a sort within each partition; Spark's
+    group limit keeps only the newest row per key on each side of the exchange.
+    Rows equal in BroodID and SubmittedAt are copies, so the pick among them does not
+    matter. A clutch has few versions, so no key is hot.
     """
     wanted = list(columns) if columns is not None else list(brood.columns)
-    carried = [c for c in brood.columns if c in wanted and c not in ("BroodID", "SubmittedAt")]
-    latest = brood.groupBy("BroodID").agg(
-        F.max_by(F.struct("SubmittedAt", *carried), "SubmittedAt").alias("_latest"))
-    order = [c for c in brood.columns if c in carried or c in ("BroodID", "SubmittedAt")]
-    return latest.select(*[F.col("BroodID") if c == "BroodID" else F.col("_latest")[c].alias(c) for c in order])
+    order = [c for c in brood.columns if c in wanted or c in ("BroodID", "SubmittedAt")]
+    newest = Window.partitionBy("BroodID").orderBy(F.desc("SubmittedAt"))
+    return (brood.select(*order).withColumn("_version", F.row_number().over(newest))
+            .where(F.col("_version") == 1).drop("_version"))
 
 
 def first_clutches(brood: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
