@@ -139,7 +139,7 @@ def ordered_archive_export(groups: DataFrame, event: DataFrame, candidates: Data
 
 
 # Reference SQL (DuckDB).
-def _event_core_sql() -> str:
+def _event_core_sql(with_owner: bool = False) -> str:
     from nestcensus.operators.events import EVENT_GROUPS_CTES
     from nestcensus.operators.spatial import _DIST_CTE
     p = DEFAULT_PARAMETERS
@@ -154,12 +154,17 @@ def _event_core_sql() -> str:
         f"ev.BreedingSeason AS \"year\", {sql_literal(p.continent)} AS continent, pc.Country AS country, "
         "pc.CountryCode AS countryCode, round(pc.Latitude, 5) AS decimalLatitude, round(pc.Longitude, 5) AS decimalLongitude, "
         "'EPSG:4326' AS geodeticDatum, u.coordinateUncertaintyInMeters, pc.PopName AS verbatimLocality, 'Event' AS \"type\", "
-        f"'en' AS language, {sql_literal(p.institution_id)} AS institutionID, {sql_literal(p.institution)} AS institutionCode "
-        "FROM ev LEFT JOIN pop_codes pc ON ev.PopID = pc.PopID LEFT JOIN unc u ON ev.PopID = u.PopID"
+        f"'en' AS language, {sql_literal(p.institution_id)} AS institutionID, {sql_literal(p.institution)} AS institutionCode"
+        + (", pc.Owner AS owner " if with_owner else " ")
+        + "FROM ev LEFT JOIN pop_codes pc ON ev.PopID = pc.PopID LEFT JOIN unc u ON ev.PopID = u.PopID"
     )
 
 
 EVENT_CORE_SQL = _event_core_sql()
+ARCHIVES_BY_OWNER_SQL = (
+    "SELECT owner, eventID, sampleSizeValue, eventDate, \"year\", countryCode, coordinateUncertaintyInMeters "
+    f"FROM ({_event_core_sql(with_owner=True)})"
+)
 
 _CANDIDATES_CTE = (
     "cand AS (SELECT s.Species AS SpeciesID, s.CommonName, b.*, row_number() OVER (PARTITION BY s.Species "
@@ -196,3 +201,33 @@ ORDERED_ARCHIVE_EXPORT_SQL = (
     "bp.BreedingSeason ASC NULLS LAST, bp.Species ASC NULLS LAST, coalesce(c.i, 1)) AS position, "
     "bp.eventID || '_' || CAST(coalesce(c.i, 1) AS VARCHAR) AS id FROM bp LEFT JOIN cand c ON bp.Species = c.SpeciesID"
 )
+
+ARCHIVE_CHECKS_SQL = (
+    f"WITH E AS ({EVENT_CORE_SQL}), O AS ({OCCURRENCE_EXTENSION_SQL}) "
+    "SELECT 'null_event_id' AS rule, count(*) FILTER (WHERE eventID IS NULL) AS violations FROM E "
+    "UNION ALL SELECT 'duplicate_event_id', count(*) - count(DISTINCT eventID) FROM E "
+    "UNION ALL SELECT 'duplicate_occurrence_id', count(*) - count(DISTINCT occurrenceID) FROM O "
+    "UNION ALL SELECT 'orphan_occurrence', count(*) FROM O WHERE eventID IS NULL OR eventID NOT IN "
+    "(SELECT eventID FROM E WHERE eventID IS NOT NULL) "
+    "UNION ALL SELECT 'event_without_occurrence', count(*) FROM E WHERE eventID IS NULL OR eventID NOT IN "
+    "(SELECT eventID FROM O WHERE eventID IS NOT NULL) "
+    "UNION ALL SELECT 'missing_event_date', count(*) FILTER (WHERE eventDate IS NULL) FROM E "
+    "UNION ALL SELECT 'missing_coordinates', count(*) FILTER (WHERE decimalLatitude IS NULL OR decimalLongitude IS NULL) FROM E "
+    "UNION ALL SELECT 'coordinates_out_of_range', count(*) FILTER (WHERE decimalLatitude < -90 OR decimalLatitude > 90 "
+    "OR decimalLongitude < -180 OR decimalLongitude > 180) FROM E "
+    "UNION ALL SELECT 'missing_taxonomy', count(*) FILTER (WHERE scientificName IS NULL) FROM O"
+)
+
+
+def _descriptor_sql() -> str:
+    from nestcensus.schemas import EVENT_ROW_TYPE, OCCURRENCE_ROW_TYPE, term_iri
+    rows = [f"('event', '{EVENT_ROW_TYPE}', 'id', 0, NULL)"]
+    rows += [f"('event', '{EVENT_ROW_TYPE}', 'field', {i}, '{term_iri(c)}')" for i, c in enumerate(EVENT_COLUMNS)]
+    rows += [f"('occurrence', '{OCCURRENCE_ROW_TYPE}', 'coreid', 0, NULL)"]
+    rows += [f"('occurrence', '{OCCURRENCE_ROW_TYPE}', 'field', {i}, '{term_iri(c)}')"
+             for i, c in enumerate(OCCURRENCE_COLUMNS) if i > 0]
+    return ("SELECT file, row_type, role, CAST(idx AS INT) AS \"index\", CAST(term AS VARCHAR) AS term FROM (VALUES "
+            + ", ".join(rows) + ") t(file, row_type, role, idx, term)")
+
+
+ARCHIVE_DESCRIPTOR_SQL = _descriptor_sql()

@@ -88,3 +88,48 @@ def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame)
         F.concat(F.lit("<coverage>"), geo, tmp, F.lit("<taxonomicCoverage>"), F.col("_taxa"),
                  F.lit("</taxonomicCoverage></coverage>")).alias("coverage_xml"),
         "taxon_count", *BOUND_COLUMNS, "beginDate", "endDate")
+
+
+def _coverage_sql():
+    from nestcensus.operators.events import EVENT_GROUPS_CTES
+    from nestcensus.operators.spatial import LOCATION_INFORMATION_SQL
+    from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE
+    geo = (f"SELECT min(decimalLongitude) AS westBoundingCoordinate, max(decimalLongitude) AS eastBoundingCoordinate, "
+           f"max(decimalLatitude) AS northBoundingCoordinate, min(decimalLatitude) AS southBoundingCoordinate "
+           f"FROM ({LOCATION_INFORMATION_SQL})")
+    tmp = f"WITH {EVENT_GROUPS_CTES} SELECT min(minLD) AS beginDate, max(maxLD) AS endDate FROM g"
+    tax = (f"WITH {CURRENT_BROODS_CTE}, {FIRST_CLUTCHES_CTE}, obs AS (SELECT DISTINCT Species FROM fc) "
+           "SELECT 'Species' AS taxonRankName, b.species AS taxonRankValue, s.CommonName AS commonName, "
+           "b.specieskey AS taxonId, 'https://www.gbif.org/' AS provider, b.scientificname AS scientificName "
+           "FROM obs o JOIN species_codes s ON o.Species = s.Species JOIN backbone b ON b.canonicalname = s.BinomialName "
+           "WHERE b.status = 'ACCEPTED' AND b.matchtype = 'EXACT'")
+    return geo, tmp, tax
+
+
+GEOGRAPHIC_COVERAGE_SQL, TEMPORAL_COVERAGE_SQL, TAXONOMIC_COVERAGE_SQL = _coverage_sql()
+
+
+def _metadata_sql() -> str:
+    from nestcensus.operators.archive import EVENT_CORE_SQL, OCCURRENCE_EXTENSION_SQL
+    from nestcensus.operators.events import BREEDING_PAIRS_SQL
+    from nestcensus.operators.spatial import LOCATION_INFORMATION_SQL
+
+    def text(c: str) -> str:
+        return (f"CASE WHEN {c} IS NOT NULL THEN regexp_replace(regexp_replace(regexp_replace(CAST(CAST({c} AS DECIMAL(18,5)) "
+                f"AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', ''), '^-0$', '0') END")
+    return (
+        f"WITH geo AS ({GEOGRAPHIC_COVERAGE_SQL}), tmp AS ({TEMPORAL_COVERAGE_SQL}), "
+        f"sites AS (SELECT count(PopID) AS site_count FROM ({LOCATION_INFORMATION_SQL})), "
+        f"taxa AS (SELECT count(*) AS taxon_count FROM ({TAXONOMIC_COVERAGE_SQL})), "
+        f"ev AS (SELECT count(*) AS event_count FROM ({EVENT_CORE_SQL})), "
+        f"oc AS (SELECT count(*) AS occurrence_count FROM ({OCCURRENCE_EXTENSION_SQL})), "
+        f"bp AS (SELECT CAST(sum(n) AS BIGINT) AS total_pairs FROM ({BREEDING_PAIRS_SQL})) "
+        "SELECT westBoundingCoordinate, eastBoundingCoordinate, northBoundingCoordinate, southBoundingCoordinate, "
+        f"{text('westBoundingCoordinate')} AS west_text, {text('eastBoundingCoordinate')} AS east_text, "
+        f"{text('northBoundingCoordinate')} AS north_text, {text('southBoundingCoordinate')} AS south_text, "
+        "beginDate, endDate, site_count, taxon_count, event_count, occurrence_count, total_pairs "
+        "FROM geo, tmp, sites, taxa, ev, oc, bp"
+    )
+
+
+DATASET_COVERAGE_METADATA_SQL = _metadata_sql()

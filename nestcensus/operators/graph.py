@@ -57,3 +57,18 @@ def site_linkage_components(brood: DataFrame, box_location: DataFrame) -> DataFr
         F.col("node").alias("PopID"), "component", "size")
 
 
+
+
+# Reference SQL (DuckDB): reachability by recursion over pairwise links; fine for a test,
+# where the number of sites is small.
+SITE_LINKAGE_COMPONENTS_SQL = (
+    "WITH RECURSIVE cur AS (SELECT * FROM brood QUALIFY row_number() OVER (PARTITION BY BroodID ORDER BY SubmittedAt DESC) = 1), "
+    "boxes AS (SELECT DISTINCT LocationID, PopID FROM box_location WHERE PopID IS NOT NULL), "
+    "used AS (SELECT DISTINCT LocationID, PopID FROM cur WHERE PopID IS NOT NULL AND LocationID IN (SELECT LocationID FROM boxes)), "
+    "m AS (SELECT * FROM boxes UNION SELECT * FROM used), "
+    "e AS (SELECT DISTINCT a.PopID AS s, b.PopID AS d FROM m a JOIN m b ON a.LocationID = b.LocationID AND a.PopID <> b.PopID), "
+    "reach(s, d) AS (SELECT s, s FROM e UNION SELECT r.s, e.d FROM reach r JOIN e ON r.d = e.s), "
+    "comp AS (SELECT s AS PopID, min(d) AS component FROM reach GROUP BY s), "
+    "sized AS (SELECT PopID, component, count(*) OVER (PARTITION BY component) AS size FROM comp) "
+    "SELECT PopID, component, size FROM sized WHERE size >= 2"
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -97,7 +98,7 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
     ``__unassigned__`` folders. A descriptor listing that owner's part files is
     written for each owner. Returns the events with their owner.
     """
-    from nestcensus.sources.archive_io import descriptor_xml, write_text_document
+    from nestcensus.sources.archive_io import descriptor_xml
     from nestcensus.sources.csv import CSV_WRITE_OPTIONS, csv_ready, spark_files
     spark = t.brood.sparkSession
     archive = map_to_archive(t, params)
@@ -115,10 +116,11 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
         tag = f"{OWNER_FOLDER}={name}/"
         return [f"{prefix}_{table}/{tag}{f.rsplit('/', 1)[1]}" for f in files if tag in f]
 
-    for name in sorted({f.split(f"{OWNER_FOLDER}=")[1].split("/")[0] for f in ev_files}):
-        xml = descriptor_xml(archive.event.columns, archive.occurrence.columns,
-                             owned(ev_files, name, "event"), owned(oc_files, name, "occurrence"))
-        write_text_document(spark, xml, f"{base}/descriptors/{OWNER_FOLDER}={name}")
+    names = sorted({f.split(f"{OWNER_FOLDER}=")[1].split("/")[0] for f in ev_files})
+    docs = [(descriptor_xml(archive.event.columns, archive.occurrence.columns, owned(ev_files, n, "event"),
+                            owned(oc_files, n, "occurrence")), unquote(n)) for n in names]
+    (spark.createDataFrame(docs, f"value string, {OWNER_FOLDER} string").repartition(OWNER_FOLDER).write
+     .partitionBy(OWNER_FOLDER).text(f"{base}/descriptors"))
     return ev.select("owner", "eventID", "sampleSizeValue", "eventDate", "year", "countryCode",
                      "coordinateUncertaintyInMeters")
 
