@@ -16,7 +16,7 @@ from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE,
 from nestcensus.params import DEFAULT_PARAMETERS, sql_literal
 
 GROUP_KEYS = ["PopID", "BreedingSeason", "Species"]
-_NEEDED = ["BroodID", "SubmittedAt", "PopID", "BreedingSeason", "Species", "LocationID",
+EVENT_COLUMNS_NEEDED = _NEEDED = ["BroodID", "SubmittedAt", "PopID", "BreedingSeason", "Species", "LocationID",
            "ClutchType_calculated", "LayDate_observed", "LayDate_min", "LayDate_max"]
 
 # Constant event terms.
@@ -39,7 +39,11 @@ def event_groups(brood: DataFrame) -> DataFrame:
     parsed LayDate_min or LayDate_observed, maxLD the latest LayDate_max or
     LayDate_observed.
     """
-    fc = first_clutches(brood, _NEEDED)
+    return event_groups_of_first_clutches(first_clutches(brood, _NEEDED))
+
+
+def event_groups_of_first_clutches(fc: DataFrame) -> DataFrame:
+    """``event_groups`` from rows that are already current first clutches."""
     obs = strict_date("LayDate_observed")
     per_box = fc.groupBy(*GROUP_KEYS, "LocationID").agg(
         F.count(F.lit(1)).alias("n"),

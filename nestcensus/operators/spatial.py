@@ -24,7 +24,12 @@ GEODETIC_DATUM = "EPSG:4326"
 
 def used_box_codes(brood: DataFrame) -> DataFrame:
     """Distinct LocationID values of current broods (nulls never match a box)."""
-    return current_broods(brood, ["LocationID"]).select("LocationID").where(F.col("LocationID").isNotNull()).distinct()
+    return box_codes_of(current_broods(brood, ["LocationID"]))
+
+
+def box_codes_of(current: DataFrame) -> DataFrame:
+    """Distinct non-null LocationID values of rows that are already current broods."""
+    return current.select("LocationID").where(F.col("LocationID").isNotNull()).distinct()
 
 
 def occupied_locations(brood: DataFrame, box_location: DataFrame) -> DataFrame:
@@ -90,6 +95,13 @@ def spatial_extent(brood: DataFrame, box_location: DataFrame, pop_codes: DataFra
     return uncertainty_of_extent(site_extent(brood, box_location, overrides), pop_codes)
 
 
+def spatial_extent_of_codes(codes: DataFrame, box_location: DataFrame, pop_codes: DataFrame,
+                            overrides: DataFrame | None = None) -> DataFrame:
+    """``spatial_extent`` from the distinct box codes current broods use."""
+    occupied = box_location.join(codes, "LocationID", "left_semi")
+    return uncertainty_of_extent(apply_overrides(computed_extent(occupied), overrides), pop_codes)
+
+
 LOCATION_INFORMATION_COLUMNS = ["PopID", "verbatimLocality", "country", "countryCode", "Latitude", "Longitude",
                                 "decimalLatitude", "decimalLongitude", "geodeticDatum", "continent",
                                 "coordinateUncertaintyInMeters"]

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.operators.archive import (Archive, event_core_from_groups, occurrence_extension_from_groups)
-from nestcensus.operators.events import event_groups
+from nestcensus.operators.broods import FIRST
+from nestcensus.operators.events import EVENT_COLUMNS_NEEDED, event_groups, event_groups_of_first_clutches
 from nestcensus.operators.quality import BLOCKING_RULES, archive_checks
-from nestcensus.operators.spatial import LOCATION_INFORMATION_COLUMNS, attach_site_geography, spatial_extent
+from nestcensus.operators.spatial import (LOCATION_INFORMATION_COLUMNS, attach_site_geography, box_codes_of,
+                                         spatial_extent, spatial_extent_of_codes)
 from nestcensus.operators.broods import current_broods
-from nestcensus.operators.taxonomy import TAXON_COLUMNS, observed_codes, taxon_candidates
+from nestcensus.operators.taxonomy import TAXON_COLUMNS, taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import require_columns
 from nestcensus.sources.archive_io import WrittenArchive, read_occurrence, write_archive, write_side_tables
@@ -31,22 +33,29 @@ def validate_inputs(t: Tables) -> None:
         require_columns(getattr(t, name), name)
 
 
+ARCHIVE_BROOD_COLUMNS = EVENT_COLUMNS_NEEDED
+
+
 def map_to_archive(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS, ordered: bool = False,
-                   groups: DataFrame | None = None) -> Archive:
-    """The whole mapping as one lazy plan.
+                   current: DataFrame | None = None, groups: DataFrame | None = None) -> Archive:
+    """The whole mapping as one lazy plan over one deduplication of the brood feed.
 
-    Events and occurrences come from the same per-group aggregate; pass ``groups``
-    (for example a persisted ``event_groups`` result) to share it between outputs
-    that are written by separate jobs.
+    Events, occurrences, the observed taxa, the sites and the box occupancy all come
+    from the current broods; pass ``current`` and ``groups`` (for example persisted
+    ``current_broods`` and ``event_groups`` results) to share them between outputs that
+    are written by separate jobs.
     """
     validate_inputs(t)
-    g = groups if groups is not None else event_groups(t.brood)
-    unc = spatial_extent(t.brood, t.box_location, t.pop_codes, t.extent_overrides)
+    cur = current if current is not None else current_broods(t.brood, ARCHIVE_BROOD_COLUMNS)
+    g = groups if groups is not None else event_groups_of_first_clutches(
+        cur.where(F.col("ClutchType_calculated") == FIRST))
+    unc = spatial_extent_of_codes(box_codes_of(cur), t.box_location, t.pop_codes, t.extent_overrides)
     cands = taxon_candidates(t.species_codes, t.backbone)
     event = event_core_from_groups(g, t.pop_codes, unc, params, ordered)
     occurrence = occurrence_extension_from_groups(g, cands, params, ordered)
-    taxa = cands.join(observed_codes(t.brood), "SpeciesID", "left_semi").select(*TAXON_COLUMNS)
-    sites = current_broods(t.brood, ["PopID"]).select("PopID").distinct()
+    observed = g.select(F.col("Species").alias("SpeciesID")).distinct()
+    taxa = cands.join(observed, "SpeciesID", "left_semi").select(*TAXON_COLUMNS)
+    sites = cur.select("PopID").distinct()
     location = attach_site_geography(sites, t.pop_codes, unc, params.continent).select(*LOCATION_INFORMATION_COLUMNS)
     return Archive(event, occurrence, taxa, location)
 
@@ -64,13 +73,17 @@ def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters =
             blocking_rules: tuple[str, ...] = BLOCKING_RULES) -> Publication:
     """Build, check and write the archive under ``directory``.
 
-    The per-group aggregate is persisted while the tables are checked and written, so
-    the brood feed is deduplicated and grouped once; it holds one row per event.
+    The current broods (only the columns the archive needs) and the per-event
+    aggregate are persisted while the tables are checked and written, so the feed is
+    deduplicated once for all outputs; cached blocks lost with an executor are
+    recomputed from the scan.
     """
     validate_inputs(t)
-    groups = event_groups(t.brood).persist(StorageLevel.MEMORY_AND_DISK)
+    current = current_broods(t.brood, ARCHIVE_BROOD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = event_groups_of_first_clutches(current.where(F.col("ClutchType_calculated") == FIRST)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        archive = map_to_archive(t, params, groups=groups)
+        archive = map_to_archive(t, params, current=current, groups=groups)
         checks = {r["rule"]: int(r["violations"]) for r in archive_checks(archive.event, archive.occurrence).collect()}
         broken = {r: n for r, n in checks.items() if r in blocking_rules and n > 0}
         if broken:
@@ -79,6 +92,7 @@ def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters =
         side = write_side_tables(archive.taxon_information, archive.location_information, f"{directory.rstrip('/')}/side_tables")
     finally:
         groups.unpersist()
+        current.unpersist()
     return Publication(written, side, checks)
 
 
