@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestcensus.operators.broods import FIRST, current_broods
-from nestcensus.operators.events import GROUP_KEYS, breeding_pairs, event_information
+from nestcensus.operators.events import GROUP_KEYS, event_information
 from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE
 from nestcensus.params import DEFAULT_PARAMETERS
 
