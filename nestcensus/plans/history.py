@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from nestcensus.functions import event_id
 from nestcensus.operators.archive import event_core_from_groups
-from nestcensus.operators.broods import current_broods
-from nestcensus.operators.events import GROUP_KEYS, event_groups
-from nestcensus.operators.spatial import spatial_extent
+from nestcensus.operators.broods import FIRST, current_broods
+from nestcensus.operators.events import GROUP_KEYS, event_groups_of_first_clutches
+from nestcensus.operators.spatial import box_codes_of, spatial_extent_of_codes
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS
 
@@ -129,6 +129,10 @@ def merge_brood_submissions(store: BroodStore, initial: DataFrame | None,
 
 # ---- event table refresh -------------------------------------------------------
 
+def _first(current: DataFrame) -> DataFrame:
+    return current.where(F.col("ClutchType_calculated") == FIRST)
+
+
 class EventTable:
     """The published Event table kept current by upserts and deletes keyed by eventID.
 
@@ -148,8 +152,8 @@ class EventTable:
         """The last batch whose events were committed; a restart continues after it."""
         return self.events.last_committed()
 
-    def _uncertainty(self, broods: DataFrame) -> DataFrame:
-        return spatial_extent(broods, self.box_location, self.pop_codes, self.overrides)
+    def _uncertainty(self, current: DataFrame) -> DataFrame:
+        return spatial_extent_of_codes(box_codes_of(current), self.box_location, self.pop_codes, self.overrides)
 
     def publish_initial(self, table: DataFrame) -> None:
         """Publish batch 0: the full event table of the initial broods."""
@@ -159,19 +163,25 @@ class EventTable:
         broods = self.broods.table(0)
         self.events.append(0, self._event_rows(broods, self._uncertainty(broods), None))
 
-    def _event_rows(self, broods: DataFrame, unc: DataFrame, affected: DataFrame | None) -> DataFrame:
-        groups = event_groups(broods)
+    def _event_rows(self, current: DataFrame, unc: DataFrame, affected: DataFrame | None) -> DataFrame:
+        """Event rows of the affected groups (all groups when ``affected`` is None).
+
+        The current first clutches are cut down to the affected groups before
+        aggregating, so a batch aggregates only the clutches of the events it touches.
+        """
+        fc = _first(current)
         if affected is not None:
-            groups = groups.join(affected, [groups[k].eqNullSafe(affected[k]) for k in GROUP_KEYS], "left_semi")
-        ev = event_core_from_groups(groups, self.pop_codes, unc, self.params)
+            fc = fc.join(affected, [fc[k].eqNullSafe(affected[k]) for k in GROUP_KEYS], "left_semi")
+        ev = event_core_from_groups(event_groups_of_first_clutches(fc), self.pop_codes, unc, self.params)
         return ev.withColumn(DELETED, F.lit(False))
 
     def apply(self, batch_id: int, submissions: DataFrame, before: DataFrame | None = None) -> DataFrame | None:
         """Merge a batch and upsert the events it affects.
 
-        ``before`` may pass the current broods left by the previous batch. Returns the
-        current broods after this batch (persisted, for the next call), or None if
-        the batch had already been applied.
+        Affected events: the groups the batch's BroodIDs left or joined, and every event
+        of a site whose uncertainty changed. ``before`` may pass the current broods left
+        by the previous batch. Returns the current broods after this batch (persisted,
+        for the next call), or None if the batch had already been applied.
         """
         if batch_id in self.events.committed_ids():
             return None
@@ -179,27 +189,24 @@ class EventTable:
             before = self.broods.table(batch_id - 1)
         self.broods.merge(batch_id, submissions)
         after = self.broods.table(batch_id).persist()
-        touched_ids = submissions.select("BroodID").distinct()
-        old_groups = before.join(touched_ids, "BroodID", "left_semi").select(*GROUP_KEYS)
-        new_groups = after.join(touched_ids, "BroodID", "left_semi").select(*GROUP_KEYS)
-        unc_before = self._uncertainty(before)
-        unc_after = self._uncertainty(after)
-        moved = (unc_after.join(unc_before, [unc_after["PopID"] == unc_before["PopID"],
-                                             unc_after["coordinateUncertaintyInMeters"].eqNullSafe(
-                                                 unc_before["coordinateUncertaintyInMeters"])], "left_anti")
-                 .select("PopID"))
-        gone = unc_before.join(unc_after, "PopID", "left_anti").select("PopID")
-        moved_sites = moved.unionByName(gone).distinct()
-        site_groups = event_groups(before).join(moved_sites, "PopID", "left_semi").select(*GROUP_KEYS).unionByName(
-            event_groups(after).join(moved_sites, "PopID", "left_semi").select(*GROUP_KEYS))
-        affected = old_groups.unionByName(new_groups).unionByName(site_groups).distinct()
-        upserts = self._event_rows(after, unc_after, affected)
-        affected_ids = affected.select(event_id(F.col("PopID"), F.col("BreedingSeason"), F.col("Species")).alias("eventID"))
-        deletes = affected_ids.join(upserts.select("eventID"), "eventID", "left_anti")
+        touched = submissions.select("BroodID").distinct()
+        keys = [_first(x).join(touched, "BroodID", "left_semi").select(*GROUP_KEYS) for x in (before, after)]
+        unc_before = self._uncertainty(before).persist()
+        unc_after = self._uncertainty(after).persist()
+        same = unc_after["coordinateUncertaintyInMeters"].eqNullSafe(unc_before["coordinateUncertaintyInMeters"])
+        moved = (unc_after.join(unc_before, [unc_after["PopID"] == unc_before["PopID"], same], "left_anti").select("PopID")
+                 .unionByName(unc_before.join(unc_after, "PopID", "left_anti").select("PopID")))
+        site_keys = [_first(x).join(moved, "PopID", "left_semi").select(*GROUP_KEYS) for x in (before, after)]
+        affected = keys[0].unionByName(keys[1]).unionByName(site_keys[0]).unionByName(site_keys[1]).distinct().persist()
+        upserts = self._event_rows(after, unc_after, affected).persist()
+        ids = affected.select(event_id(F.col("PopID"), F.col("BreedingSeason"), F.col("Species")).alias("eventID"))
+        deletes = ids.join(upserts.select("eventID"), "eventID", "left_anti")
         tombstones = deletes.select("eventID", *[F.lit(None).cast(f.dataType).alias(f.name)
                                                  for f in upserts.schema.fields if f.name not in ("eventID", DELETED)],
                                     F.lit(True).alias(DELETED)).select(*upserts.columns)
         self.events.append(batch_id, upserts.unionByName(tombstones))
+        for df in (unc_before, unc_after, affected, upserts):
+            df.unpersist()
         return after
 
     def table(self) -> DataFrame:
