@@ -34,11 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder).
-    Only when neither is set, as in a local test run, a fresh local folder is created
-    and registered.
+    When neither is set, a local-mode session gets a fresh local folder; any other
+    session must name shared storage, since executors and restarts need to reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="nestcensus-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

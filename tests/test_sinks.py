@@ -40,6 +40,7 @@ OCCURRENCE_TERMS = [
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
+    # invented values with commas, quotes, edge spaces and non-ASCII letters
     rows = [("a,b", 'say "hi"', " lead and trail ", None, "Øster Ærø", 0.0001),
             ("x", "line", "plain", "v", "Świerbrook", 52.123456789)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f double")
