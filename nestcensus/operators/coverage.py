@@ -67,7 +67,10 @@ def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame)
                                                     F.lit('">'), F.col("taxonId").cast("string"), F.lit("</taxonId>"))
                ).otherwise(F.lit("")),
         F.lit("</taxonomicClassification>"))
-    tx = taxonomic_coverage(taxa).select(F.struct(
+    # The document needs a rank value for every taxon; a match without a species-level
+    # name is listed under its matched canonical name.
+    named = taxa.withColumn("species", F.coalesce(F.col("species"), F.col("canonicalname")))
+    tx = taxonomic_coverage(named).select(F.struct(
         F.coalesce("taxonRankValue", F.lit("")).alias("k"), F.coalesce(F.col("taxonId"), F.lit(0)).alias("k2"),
         taxon_xml.alias("x")).alias("t")).agg(
         F.concat_ws("", F.transform(F.sort_array(F.collect_list("t")), lambda s: s["x"])).alias("_taxa"),

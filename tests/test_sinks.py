@@ -100,3 +100,22 @@ def test_brood_csv_by_header_and_missing_column(spark, scratch):
     text.drop("Plot").write.options(**CSV_WRITE_OPTIONS).csv(f"{scratch}/c")
     with pytest.raises(ValueError, match="Plot"):
         read_brood_csv(spark, [f"{scratch}/c"])
+
+
+def test_metadata_validation_stops_on_bad_document():
+    from nestcensus.plans.metadata import MetadataValidationError, validate_coverage_document
+    good = ("<coverage><geographicCoverage><boundingCoordinates><westBoundingCoordinate>4.7</westBoundingCoordinate>"
+            "<eastBoundingCoordinate>5.86816</eastBoundingCoordinate><northBoundingCoordinate>53.27917"
+            "</northBoundingCoordinate><southBoundingCoordinate>51.58225</southBoundingCoordinate></boundingCoordinates>"
+            "</geographicCoverage><temporalCoverage><rangeOfDates><beginDate><calendarDate>1955-04-18</calendarDate>"
+            "</beginDate><endDate><calendarDate>2023-05-17</calendarDate></endDate></rangeOfDates></temporalCoverage>"
+            "<taxonomicCoverage><taxonomicClassification><taxonRankName>Species</taxonRankName><taxonRankValue>"
+            "Parus major</taxonRankValue><commonName>Great tit</commonName><taxonId provider=\"https://www.gbif.org/\">"
+            "9705453</taxonId></taxonomicClassification></taxonomicCoverage></coverage>")
+    validate_coverage_document(good)
+    with pytest.raises(MetadataValidationError):
+        validate_coverage_document(good.replace("4.7<", "1.0E-4<"))
+    with pytest.raises(MetadataValidationError):
+        validate_coverage_document(good.replace("1955-04-18", "2030-01-01"))
+    with pytest.raises(MetadataValidationError):
+        validate_coverage_document(good.replace("<coverage>", "<coverage><x/>"))
