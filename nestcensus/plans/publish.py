@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.operators.archive import (Archive, event_core_from_groups, occurrence_extension_from_groups)
-from nestcensus.operators.broods import FIRST
-from nestcensus.operators.events import EVENT_COLUMNS_NEEDED, event_groups, event_groups_of_first_clutches
+from nestcensus.operators.broods import FIRST, current_broods
+from nestcensus.operators.events import EVENT_COLUMNS_NEEDED, event_groups_of_first_clutches, event_information_from_groups
 from nestcensus.operators.quality import BLOCKING_RULES, archive_checks
 from nestcensus.operators.spatial import (LOCATION_INFORMATION_COLUMNS, attach_site_geography, box_codes_of,
-                                         spatial_extent, spatial_extent_of_codes)
-from nestcensus.operators.broods import current_broods
+                                         spatial_extent_of_codes)
 from nestcensus.operators.taxonomy import TAXON_COLUMNS, taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
-from nestcensus.schemas import require_columns
+from nestcensus.schemas import EVENT_COLUMNS, require_columns
 from nestcensus.sources.archive_io import WrittenArchive, read_occurrence, write_archive, write_side_tables
 from nestcensus.sources.tables import Tables
 
@@ -110,19 +109,26 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
     Each table is written once, partitioned by owner, so every owner folder comes out
     of the same distributed write; events of unregistered sites go to the
     ``__unassigned__`` folders. A descriptor listing that owner's part files is
-    written for each owner. Returns the events with their owner.
+    written for each owner, all in one job. Returns the events with their owner.
     """
     from nestcensus.sources.archive_io import descriptor_xml
     from nestcensus.sources.csv import CSV_WRITE_OPTIONS, csv_ready, spark_files
     spark = t.brood.sparkSession
-    archive = map_to_archive(t, params)
-    ev = event_core_with_owner(t, params)
-    base = directory.rstrip("/")
-    ev_out = ev.withColumn(OWNER_FOLDER, F.coalesce(F.col("owner"), F.lit(UNASSIGNED)))
-    occ_out = archive.occurrence.join(ev_out.select("eventID", OWNER_FOLDER), "eventID")
-    for df, name in ((ev_out.drop("owner"), "event"), (occ_out, "occurrence")):
-        (csv_ready(df).write.options(**CSV_WRITE_OPTIONS).partitionBy(OWNER_FOLDER)
-         .csv(f"{base}/{prefix}_{name}"))
+    current = current_broods(t.brood, ARCHIVE_BROOD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = event_groups_of_first_clutches(current.where(F.col("ClutchType_calculated") == FIRST)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        archive = map_to_archive(t, params, current=current, groups=groups)
+        ev = event_core_with_owner(t, params, current=current, groups=groups)
+        base = directory.rstrip("/")
+        ev_out = ev.withColumn(OWNER_FOLDER, F.coalesce(F.col("owner"), F.lit(UNASSIGNED)))
+        occ_out = archive.occurrence.join(ev_out.select("eventID", OWNER_FOLDER), "eventID")
+        for df, name in ((ev_out.drop("owner"), "event"), (occ_out, "occurrence")):
+            (csv_ready(df).write.options(**CSV_WRITE_OPTIONS).partitionBy(OWNER_FOLDER)
+             .csv(f"{base}/{prefix}_{name}"))
+    finally:
+        groups.unpersist()
+        current.unpersist()
     ev_files = spark_files(spark, f"{base}/{prefix}_event")
     oc_files = spark_files(spark, f"{base}/{prefix}_occurrence")
 
@@ -143,12 +149,13 @@ OWNER_FOLDER = "owner_folder"
 UNASSIGNED = "__unassigned__"
 
 
-def event_core_with_owner(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS) -> DataFrame:
+def event_core_with_owner(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS,
+                          current: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
     """The Event table with the Owner of each event's site (null when unregistered)."""
-    from nestcensus.operators.events import event_information_from_groups
-    from nestcensus.schemas import EVENT_COLUMNS
-    g = event_groups(t.brood)
-    unc = spatial_extent(t.brood, t.box_location, t.pop_codes, t.extent_overrides)
+    cur = current if current is not None else current_broods(t.brood, ARCHIVE_BROOD_COLUMNS)
+    g = groups if groups is not None else event_groups_of_first_clutches(
+        cur.where(F.col("ClutchType_calculated") == FIRST))
+    unc = spatial_extent_of_codes(box_codes_of(cur), t.box_location, t.pop_codes, t.extent_overrides)
     info = event_information_from_groups(g, params.protocol, params.institution, params.institution_id)
     owners = t.pop_codes.select("PopID", F.col("Owner").alias("owner"))
     ev = attach_site_geography(info, t.pop_codes, unc, params.continent).join(owners, "PopID", "left")

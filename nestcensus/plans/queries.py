@@ -297,9 +297,3 @@ def lay_date_imputation(spark: SparkSession, folder: str) -> DataFrame:
 def box_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return models.box_outlier_scores(t.brood, t.box_location, t.pop_codes)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "analytics", "approx", "archive", "graph", "models", "trimming", "broods", "coverage", "events", "quality", "spatial",
-    "taxonomy", "metadata", "publish", "archive_io", "read_table", "read_tables", "work_folder", "P",
-    "OCCURRENCE_COLUMNS", "annotations"}]
