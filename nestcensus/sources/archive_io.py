@@ -76,6 +76,18 @@ def read_text_document(spark: SparkSession, path: str) -> str:
     return "".join(r["value"] for r in rows)
 
 
+def write_event(event: DataFrame, directory: str, prefix: str) -> tuple[str, list[str]]:
+    """Write the Event table to ``<directory>/<prefix>_event``; returns the folder and its parts."""
+    path = f"{directory.rstrip('/')}/{prefix}_event"
+    return path, write_csv_folder(event, path)
+
+
+def write_occurrence(occurrence: DataFrame, directory: str, prefix: str) -> tuple[str, list[str]]:
+    """Write the Occurrence table to ``<directory>/<prefix>_occurrence``; returns the folder and its parts."""
+    path = f"{directory.rstrip('/')}/{prefix}_occurrence"
+    return path, write_csv_folder(occurrence, path)
+
+
 def write_archive(event: DataFrame, occurrence: DataFrame, directory: str, prefix: str) -> WrittenArchive:
     """Write ``<prefix>_event`` and ``<prefix>_occurrence`` CSV folders and the descriptor.
 
@@ -84,9 +96,8 @@ def write_archive(event: DataFrame, occurrence: DataFrame, directory: str, prefi
     """
     spark = event.sparkSession
     base = directory.rstrip("/")
-    event_dir, occ_dir = f"{base}/{prefix}_event", f"{base}/{prefix}_occurrence"
-    ev_files = write_csv_folder(event, event_dir)
-    oc_files = write_csv_folder(occurrence, occ_dir)
+    event_dir, ev_files = write_event(event, base, prefix)
+    occ_dir, oc_files = write_occurrence(occurrence, base, prefix)
     meta_dir = f"{base}/{DESCRIPTOR_NAME}"
     xml = descriptor_xml(event.columns, occurrence.columns, _relative(ev_files, base), _relative(oc_files, base))
     write_text_document(spark, xml, meta_dir)
