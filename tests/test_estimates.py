@@ -55,7 +55,15 @@ def test_sample_per_site_is_exact_size_and_reproducible(spark):
     assert a.select("LocationID").distinct().count() == 55
 
 
+def _haversine(lat1, lon1, lat2, lon2):
+    a = (math.sin(math.radians(lat2 - lat1) / 2) ** 2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2))
+         * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    a = min(a, 1.0)
+    return 2 * 6378137.0 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+
+
 def _brute_trim(df: pd.DataFrame, factor=5.0, floor=50.0):
+    """The trimming rule run site by site in pandas."""
     out = {}
     for pop, g in df.groupby("PopID"):
         kept = g.copy()
@@ -63,15 +71,8 @@ def _brute_trim(df: pd.DataFrame, factor=5.0, floor=50.0):
         while True:
             rounds += 1
             mlat, mlon = kept["Latitude"].median(), kept["Longitude"].median()
-            p1, p2 = map(math.radians, (mlat,)), None
-            def hav(lat, lon):
-                a = (math.sin(math.radians(lat - mlat) / 2) ** 2 + math.cos(math.radians(mlat)) * math.cos(math.radians(lat))
-                     * math.sin(math.radians(lon - mlon) / 2) ** 2)
-                a = min(a, 1.0)
-                return 2 * 6378137.0 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
-            d = kept.apply(lambda r: hav(r["Latitude"], r["Longitude"]), axis=1)
-            limit = factor * max(d.median(), floor)
-            drop = d > limit
+            d = kept.apply(lambda r: _haversine(mlat, mlon, r["Latitude"], r["Longitude"]), axis=1)
+            drop = d > factor * max(d.median(), floor)
             if not drop.any():
                 break
             kept = kept[~drop]
