@@ -156,12 +156,18 @@ def write_csv_folder(df: DataFrame, path: str, null_value: str = "") -> list[str
 
 
 def spark_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under a written CSV folder."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).inputFiles()
+    """Data files under a written CSV folder (a file listing; no data is read)."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema("_any string").csv(path).inputFiles()
 
 
 def read_csv_folder(spark: SparkSession, path: str, ddl: str, null_value: str = "") -> DataFrame:
-    """Read a folder written by ``write_csv_folder`` back with its types."""
+    """Read a folder written by ``write_csv_folder`` back with its types.
+
+    The columns are known, so each part's header is only checked against them
+    (``enforceSchema`` off) rather than probed first.
+    """
     schema = ddl_schema(ddl)
-    raw = read_by_header(spark, [path], [f.name for f in schema.fields], null_value)
+    text = StructType.fromDDL(", ".join(f"`{f.name}` string" for f in schema.fields))
+    raw = (spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value).option("enforceSchema", "false")
+           .schema(text).csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
