@@ -228,8 +228,9 @@ def incremental_archive_refresh(table: EventTable, initial: DataFrame,
             if state is not None:
                 state.unpersist()
             state = after
-    result = table.table()
-    return result
+    if state is not None:
+        state.unpersist()
+    return table.table()
 
 
 # ---- publication diff ----------------------------------------------------------
