@@ -24,3 +24,19 @@ def test_scan_reads_only_needed_columns(spark, small):
     text = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "brood" in line]
     assert scan and "ExperimentID" not in scan[0] and "FemaleID" not in scan[0]
+
+
+def test_site_filter_reaches_the_box_scan(spark, small):
+    from nestcensus.operators import spatial
+    from nestcensus.sources.tables import read_tables
+
+    t = read_tables(spark, small)
+    text = _plan(spatial.site_points(t.brood, t.box_location, pop_id="GEI"))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "box_location" in line]
+    assert scans and all("EqualTo(PopID,GEI)" in line for line in scans)
+
+
+def test_season_filter_reaches_the_brood_scan(spark, small):
+    text = _plan(q.late_submissions(spark, small))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line and "brood" in line]
+    assert scan and "IsNotNull(BreedingSeason)" in scan[0]
