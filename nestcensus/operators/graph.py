@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.operators.broods import current_broods
-from nestcensus.session import checkpoint_root
-
-MAX_ROUNDS = 200
+from nestcensus.session import stored
 
 
 def site_links(brood: DataFrame, box_location: DataFrame) -> DataFrame:
@@ -29,24 +27,45 @@ def site_links(brood: DataFrame, box_location: DataFrame) -> DataFrame:
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` with component = least node id, by min-label propagation.
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Every edge ``(node, other)`` with ``least``, the least id among the node and its neighbours."""
+    least = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
+    return edges.join(least, "node")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` with component = least node id, for edges ``(src, dst)`` of any direction.
 
-    Each round every node takes the least label among itself and its neighbours; the
-    loop stops when no label changes. Labels are checkpointed every round.
+    Each round links every node's larger neighbours to its least neighbour, then every
+    node and its smaller neighbours to the least of them. Paths shrink by a constant
+    factor, so rounds grow with the logarithm of the longest path. The loop ends when a
+    round changes no edge; each node then points at its component. Rounds are written to
+    the shared checkpoint folder.
     """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("_offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed")).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("_changed").isEmpty():
+    def both(e: DataFrame) -> DataFrame:
+        return e.unionByName(e.select(F.col("other").alias("node"), F.col("node").alias("other")))
+
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+
+    current = stored(edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")).distinct(), "components")
+    before = state(current)
+    while before[0]:
+        larger = _smallest_neighbour(both(current)).where("other > node").select(
+            F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+        near = _smallest_neighbour(larger)
+        smaller = near.select(F.explode(F.array(F.struct("node", F.col("least").alias("other")),
+                                                F.struct(F.col("other").alias("node"), F.col("least").alias("other")))
+                                        ).alias("e")).select("e.node", "e.other").where("node <> other").distinct()
+        current = stored(smaller, "components")
+        after = state(current)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    roots = current.select(F.col("other").alias("node")).distinct()
+    return current.select("node", F.col("other").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
 
 
 def site_linkage_components(brood: DataFrame, box_location: DataFrame) -> DataFrame:
