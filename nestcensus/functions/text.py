@@ -26,7 +26,7 @@ def specific_epithet(canonical_name: Column) -> Column:
 
 def squash_name(name: Column) -> Column:
     """Lower case, trimmed, inner white-space runs collapsed to one space."""
-    return F.regexp_replace(F.lower(F.trim(name)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
 
 
 def plain_decimal_text(x: Column, scale: int = 5) -> Column:

@@ -121,33 +121,31 @@ def site_coverage_summary(pairs: DataFrame, pop_codes: DataFrame) -> DataFrame:
                                                    "last_season", "events", "species", "total_pairs")
 
 
-def pairs_forecast(pairs: DataFrame, window_seasons: int = 10, damping: float = 0.5) -> DataFrame:
-    """Next season's pairs per site and species from a damped linear trend.
+def pairs_forecast(pairs: DataFrame, fading: float = 0.8, damping: float = 0.5) -> DataFrame:
+    """Next season's pairs per site and species from a damped linear trend over the whole series.
 
-    The trend is fitted by least squares over the series' last ``window_seasons``
-    recorded seasons, then damped towards the recent mean; a series of one season
-    forecasts its last value. The forecast is never below 0 and comes with the
-    mean absolute one-step residual of the fit as a rough error band.
+    The trend is fitted by weighted least squares; each season counts ``fading`` times as
+    much as the one after it. It is damped towards the weighted mean, and the forecast is
+    never below 0. ``residual_spread`` is the weighted root mean square residual.
     """
     p = pairs.where(F.col("BreedingSeason").isNotNull() & F.col("PopID").isNotNull() & F.col("Species").isNotNull())
-    w = Window.partitionBy("PopID", "Species").orderBy(F.desc("BreedingSeason"))
-    recent = p.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= window_seasons)
-    y, x = F.col("n").cast("double"), F.col("BreedingSeason").cast("double")
-    fit = recent.groupBy("PopID", "Species").agg(
+    x, y = (F.col("BreedingSeason") - 2000).cast("double"), F.col("n").cast("double")
+    w = F.pow(F.lit(1 / fading), x)
+    sums = p.groupBy("PopID", "Species").agg(
         F.max("BreedingSeason").alias("last_season"), F.max_by("n", "BreedingSeason").alias("last_n"),
-        F.count(F.lit(1)).alias("seasons_used"), F.avg(y).alias("_mean"), F.avg(x).alias("_xbar"),
-        F.regr_slope(y, x).alias("_slope"), F.regr_intercept(y, x).alias("_icpt"))
-    nxt = F.col("last_season") + 1
-    slope = F.coalesce(F.col("_slope"), F.lit(0.0))
-    trend = F.col("_mean") + slope * (nxt - F.col("_xbar")) * damping
-    forecast = F.greatest(F.lit(0.0), F.when(F.col("seasons_used") >= 2, trend).otherwise(F.col("last_n").cast("double")))
-    fitted = recent.join(fit.select("PopID", "Species", "_slope", "_icpt"), ["PopID", "Species"])
-    resid = fitted.groupBy("PopID", "Species").agg(F.avg(F.abs(
-        F.col("n") - (F.col("_icpt") + F.col("_slope") * F.col("BreedingSeason")))).alias("mean_abs_residual"))
-    return fit.join(resid, ["PopID", "Species"], "left").select(
-        "PopID", "Species", "last_season", "last_n", "seasons_used", nxt.cast("int").alias("forecast_season"),
-        F.round(forecast, 2).alias("forecast_n"), F.round(slope, 4).alias("trend_per_season"),
-        F.round("mean_abs_residual", 2).alias("mean_abs_residual"))
+        F.count(F.lit(1)).alias("seasons_used"), F.sum(w).alias("_w"), F.sum(w * x).alias("_x"), F.sum(w * y).alias("_y"),
+        F.sum(w * x * x).alias("_xx"), F.sum(w * x * y).alias("_xy"), F.sum(w * y * y).alias("_yy"))
+    fit = sums.withColumns({"_xm": F.col("_x") / F.col("_w"), "_ym": F.col("_y") / F.col("_w")}).withColumns({
+        "_vx": F.col("_xx") / F.col("_w") - F.col("_xm") * F.col("_xm"),
+        "_cxy": F.col("_xy") / F.col("_w") - F.col("_xm") * F.col("_ym"),
+        "_vy": F.col("_yy") / F.col("_w") - F.col("_ym") * F.col("_ym")})
+    slope = F.when(F.col("seasons_used") > 1, F.try_divide("_cxy", "_vx")).otherwise(0.0)
+    following = F.col("last_season") + 1
+    forecast = F.col("_ym") + F.col("_slope") * (following - 2000 - F.col("_xm")) * damping
+    return fit.withColumn("_slope", slope).select(
+        "PopID", "Species", "last_season", "last_n", "seasons_used", following.cast("int").alias("forecast_season"),
+        F.round(F.greatest(F.lit(0.0), forecast), 2).alias("forecast_n"), F.round("_slope", 4).alias("trend_per_season"),
+        F.round(F.sqrt(F.greatest(F.lit(0.0), F.col("_vy") - F.col("_slope") * F.col("_cxy"))), 2).alias("residual_spread"))
 
 
 # Reference SQL (DuckDB).

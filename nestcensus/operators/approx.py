@@ -10,24 +10,23 @@ from nestcensus.operators.broods import first_clutches
 from nestcensus.operators.events import GROUP_KEYS
 from nestcensus.operators.spatial import BOX_COLUMNS, POSITION_KEYS, computed_extent, site_points
 
-# Relative standard deviation of the distinct-count sketch (8192 registers per group):
-# 5% relative error is over 4 standard deviations.
-DISTINCT_RSD = 0.015
+# Two to this power are the buckets of a group's distinct-count sketch.
+SKETCH_BITS = 13
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 SAMPLE_SIZE = 200
 SAMPLE_SALT_BUCKETS = 64
 
 
-def approx_sample_size(brood: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_sample_size(brood: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct boxes (null counting once) with a first clutch, per group.
 
-    A HyperLogLog++ sketch per group merges map-side, so no group's box list is
+    A HyperLogLog sketch per group, exact while it holds few boxes, merges map-side, so no group's box list is
     ever gathered in one place.
     """
     fc = first_clutches(brood, ["PopID", "BreedingSeason", "Species", "LocationID"])
     return fc.groupBy(*GROUP_KEYS).agg(
-        (F.approx_count_distinct("LocationID", rsd) + F.max(F.col("LocationID").isNull().cast("int")))
+        (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("LocationID", bits)), F.lit(0)) + F.max(F.col("LocationID").isNull().cast("int")))
         .cast("bigint").alias("approx_sample_size"))
 
 

@@ -9,6 +9,8 @@ changing; its result is checkpointed so the plan does not grow with the rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from nestcensus.session import checkpoint_root
 
 TRIM_FACTOR = 5.0
 TRIM_FLOOR_M = 50.0
-MAX_ROUNDS = 100
 
 
 def trim_round(kept: DataFrame, factor: float = TRIM_FACTOR, floor_m: float = TRIM_FLOOR_M) -> DataFrame:
@@ -35,15 +36,18 @@ def trim_round(kept: DataFrame, factor: float = TRIM_FACTOR, floor_m: float = TR
     return d.join(spread, "PopID").withColumn("_drop", F.col("_d") > limit).select(*POSITION_KEYS, "_drop")
 
 
-def trim_positions(points: DataFrame, factor: float = TRIM_FACTOR, floor_m: float = TRIM_FLOOR_M,
-                   max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """``(kept positions, per-site drop rounds)`` after trimming to a fixed point."""
+def trim_positions(points: DataFrame, factor: float = TRIM_FACTOR,
+                   floor_m: float = TRIM_FLOOR_M) -> tuple[DataFrame, DataFrame]:
+    """``(kept positions, per-site drop rounds)`` after trimming to a fixed point.
+
+    Every round but the last removes a position, so the loop ends.
+    """
     spark = points.sparkSession
     checkpoint_root(spark)
     kept = points.select(*POSITION_KEYS).checkpoint()
     active = kept.select("PopID").distinct()
     rounds = spark.createDataFrame([], "PopID string, _rounds int")
-    for r in range(1, max_rounds + 1):
+    for _ in count():
         work = kept.join(active, "PopID", "left_semi")
         flagged = trim_round(work, factor, floor_m).checkpoint()
         dropping = flagged.where("_drop").select("PopID").distinct().checkpoint()

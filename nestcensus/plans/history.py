@@ -70,9 +70,11 @@ class BatchLog:
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_dir}/commit_{batch_id:012d}_{attempt}")
         return True
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """All committed rows with their ``batch_id``."""
+    def read(self, up_to: int | None = None, only: set[int] | None = None) -> DataFrame:
+        """Committed rows with their ``batch_id``: all, those up to a batch, or those of some batches."""
         commits = self.commits()
+        if only is not None:
+            commits = commits.where(F.col("batch_id").isin(sorted(only)))
         if up_to is not None:
             commits = commits.where(F.col("batch_id") <= up_to)
         try:
@@ -112,8 +114,8 @@ class BroodStore:
             raise ValueError("submission batches are numbered from 1")
         return self.log.append(batch_id, current_broods(submissions))
 
-    def table(self, up_to: int | None = None) -> DataFrame:
-        rows = self.log.read(up_to)
+    def table(self, up_to: int | None = None, only: set[int] | None = None) -> DataFrame:
+        rows = self.log.read(up_to, only)
         return current_broods(rows.drop("batch_id"))
 
 
@@ -152,6 +154,10 @@ class EventTable:
         """The last batch whose events were committed; a restart continues after it."""
         return self.events.last_committed()
 
+    def applied_until(self):
+        """The latest submission time among the batches whose events were committed."""
+        return self.broods.log.read(only=self.events.committed_ids()).agg(F.max("SubmittedAt")).first()[0]
+
     def _uncertainty(self, current: DataFrame) -> DataFrame:
         return spatial_extent_of_codes(box_codes_of(current), self.box_location, self.pop_codes, self.overrides)
 
@@ -183,12 +189,13 @@ class EventTable:
         by the previous batch. Returns the current broods after this batch (persisted,
         for the next call), or None if the batch had already been applied.
         """
-        if batch_id in self.events.committed_ids():
+        published = self.events.committed_ids()
+        if batch_id in published:
             return None
         if before is None:
-            before = self.broods.table(batch_id - 1)
+            before = self.broods.table(only=published)
         self.broods.merge(batch_id, submissions)
-        after = self.broods.table(batch_id).persist()
+        after = self.broods.table(only=published | {batch_id}).persist()
         touched = submissions.select("BroodID").distinct()
         keys = [_first(x).join(touched, "BroodID", "left_semi").select(*GROUP_KEYS) for x in (before, after)]
         unc_before = self._uncertainty(before).persist()
@@ -218,13 +225,20 @@ class EventTable:
 
 def incremental_archive_refresh(table: EventTable, initial: DataFrame,
                                 batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-    """Publish the initial events, apply every batch not yet applied, return the table."""
+    """Publish the initial events, apply what was submitted since, return the table.
+
+    Batches come in order of submission. A restart continues after the last applied
+    submission time, so the batches may be cut differently from the run before.
+    """
     table.publish_initial(initial)
-    done = table.last_applied() or 0
+    since = table.applied_until()
+    number = max(table.events.last_committed(), table.broods.log.last_committed())
     state = None
-    for batch_id, rows in batches:
-        if batch_id > done:
-            after = table.apply(batch_id, rows, state)
+    for _, rows in batches:
+        fresh = rows if since is None else rows.where(F.col("SubmittedAt") > F.lit(since))
+        if not fresh.isEmpty():
+            number += 1
+            after = table.apply(number, fresh, state)
             if state is not None:
                 state.unpersist()
             state = after

@@ -106,10 +106,10 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
                       params: ArchiveParameters = DEFAULT_PARAMETERS) -> DataFrame:
     """One archive per data custodian: events and their occurrences by the site's Owner.
 
-    Each table is written once, partitioned by owner, so every owner folder comes out
-    of the same distributed write; events of unregistered sites go to the
-    ``__unassigned__`` folders. A descriptor listing that owner's part files is
-    written for each owner, all in one job. Returns the events with their owner.
+    Every owner has one folder with the parts of the event and occurrence files and a
+    descriptor that lists them relative to the folder. Each table is written once,
+    partitioned by owner; events of unregistered sites go to the folder of
+    ``__unassigned__``. Returns the events with their owner.
     """
     from nestcensus.sources.archive_io import descriptor_xml
     from nestcensus.sources.csv import CSV_WRITE_OPTIONS, csv_ready, spark_files
@@ -124,23 +124,20 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
         ev_out = ev.withColumn(OWNER_FOLDER, F.coalesce(F.col("owner"), F.lit(UNASSIGNED)))
         occ_out = archive.occurrence.join(ev_out.select("eventID", OWNER_FOLDER), "eventID")
         for df, name in ((ev_out.drop("owner"), "event"), (occ_out, "occurrence")):
-            (csv_ready(df).write.options(**CSV_WRITE_OPTIONS).partitionBy(OWNER_FOLDER)
-             .csv(f"{base}/{prefix}_{name}"))
+            (csv_ready(df).withColumn("file", F.lit(f"{prefix}_{name}")).write.mode("append").options(**CSV_WRITE_OPTIONS)
+             .partitionBy(OWNER_FOLDER, "file").csv(base))
     finally:
         groups.unpersist()
         current.unpersist()
-    ev_files = spark_files(spark, f"{base}/{prefix}_event")
-    oc_files = spark_files(spark, f"{base}/{prefix}_occurrence")
-
-    def owned(files: list[str], name: str, table: str) -> list[str]:
-        tag = f"{OWNER_FOLDER}={name}/"
-        return [f"{prefix}_{table}/{tag}{f.rsplit('/', 1)[1]}" for f in files if tag in f]
-
-    names = sorted({f.split(f"{OWNER_FOLDER}=")[1].split("/")[0] for f in ev_files})
-    docs = [(descriptor_xml(archive.event.columns, archive.occurrence.columns, owned(ev_files, n, "event"),
-                            owned(oc_files, n, "occurrence")), unquote(n)) for n in names]
-    (spark.createDataFrame(docs, f"value string, {OWNER_FOLDER} string").repartition(OWNER_FOLDER).write
-     .partitionBy(OWNER_FOLDER).text(f"{base}/descriptors"))
+    # The parts by owner folder and file; names are decoded once from the listing.
+    parts: dict[str, dict[str, list[str]]] = {}
+    for path in sorted(map(unquote, spark_files(spark, base))):
+        owner, file, part = path.split(f"/{OWNER_FOLDER}=")[1].split("/")
+        parts.setdefault(owner, {}).setdefault(file.removeprefix("file="), []).append(f"{file}/{part}")
+    docs = [(descriptor_xml(archive.event.columns, archive.occurrence.columns, files[f"{prefix}_event"],
+                            files[f"{prefix}_occurrence"]), unquote(owner), "descriptor") for owner, files in parts.items()]
+    (spark.createDataFrame(docs, f"value string, {OWNER_FOLDER} string, file string").repartition(OWNER_FOLDER).write
+     .mode("append").partitionBy(OWNER_FOLDER, "file").text(base))
     return ev.select("owner", "eventID", "sampleSizeValue", "eventDate", "year", "countryCode",
                      "coordinateUncertaintyInMeters")
 

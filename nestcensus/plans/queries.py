@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestcensus.operators import (analytics, approx, archive, broods, coverage, events, graph, models, quality, spatial,
+from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, quality, spatial,
                                   taxonomy, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
 from nestcensus.plans import metadata, publish
@@ -297,3 +297,16 @@ def lay_date_imputation(spark: SparkSession, folder: str) -> DataFrame:
 def box_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return models.box_outlier_scores(t.brood, t.box_location, t.pop_codes)
+
+
+def fledging_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return breeding.fledging_summary(_brood(spark, folder))
+
+
+def pairs_by_female_ring(spark: SparkSession, folder: str) -> DataFrame:
+    return breeding.pairs_by_female_ring(_brood(spark, folder))
+
+
+def archive_row_counts_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return breeding.archive_row_counts_by_site(t.brood, t.species_codes, t.backbone)

@@ -155,22 +155,20 @@ def new_version() -> str:
 
 
 def write_versioned(df: DataFrame, folder: str) -> str:
-    """Store a table as a new version under ``folder``; readers see only the newest.
+    """Replace the table stored under ``folder``; readers see only the newest version.
 
-    Each write adds a ``version=<label>`` partition, so rewriting a table replaces
-    what readers get without deleting the earlier files; the commit of the write job
-    makes a version visible as a whole.
+    Each write makes a ``version=<label>`` folder of its own, so an empty table replaces
+    an earlier one too, and files that a reader still uses stay in place.
     """
     version = new_version()
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(folder)
+    df.write.parquet(f"{folder}/version={version}")
     return version
 
 
 def read_versioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest version of a table written with ``write_versioned``, without its label."""
-    df = spark.read.parquet(folder)
-    newest = df.select(F.max("version")).first()[0]
-    return df.where(F.col("version") == newest).drop("version")
+    """The newest version of a table written with ``write_versioned``."""
+    versions = {f.split("/version=")[1].split("/")[0] for f in spark.read.parquet(folder).inputFiles()}
+    return spark.read.parquet(f"{folder}/version={max(versions)}")
 
 
 def write_side_tables(taxon_information: DataFrame, location_information: DataFrame, directory: str) -> dict[str, str]:

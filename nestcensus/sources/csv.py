@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv as _csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,6 @@ BROOD_TYPES = {
     "ClutchSize_observed": "int", "BroodSize_observed": "int", "NumberFledged_observed": "int",
     "ExperimentID": "string", "SubmittedAt": "timestamp_ntz",
 }
-TYPED_BROOD_COLUMNS = ["BroodID", "PopID", "BreedingSeason", "Species", "LocationID", "ClutchType_calculated",
-                       "LayDate_observed", "LayDate_min", "LayDate_max", "ClutchSize_observed", "BroodSize_observed",
-                       "NumberFledged_observed", "SubmittedAt"]
 
 
 def headers_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
@@ -48,7 +46,7 @@ def headers_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str
     out = {}
     for row in first:
         text = (row["header"] or "").lstrip("\ufeff")
-        out[row["file"]] = tuple(next(_csv.reader([text], delimiter=",", quotechar='"')))
+        out[unquote(row["file"])] = tuple(next(_csv.reader([text], delimiter=",", quotechar='"')))
     return out
 
 
@@ -89,10 +87,10 @@ def _cast(name: str, kind: str) -> Column:
     return c.cast(kind).alias(name)
 
 
-def read_brood_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = TYPED_BROOD_COLUMNS) -> DataFrame:
+def read_brood_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Typed brood rows from delivered CSV files; all 18 brood columns must be present."""
     raw = read_by_header(spark, paths, list(BROOD_TYPES))
-    return raw.select(*[_cast(c, BROOD_TYPES[c]) for c in columns])
+    return raw.select(*[_cast(c, BROOD_TYPES[c]) for c in BROOD_TYPES])
 
 
 def _read_typed(spark: SparkSession, paths: Sequence[str], ddl: str, required: Sequence[str]) -> DataFrame:

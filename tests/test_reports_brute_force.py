@@ -16,14 +16,12 @@ def test_pairs_forecast_matches_pandas(spark, small):
     got = {(r["PopID"], r["Species"]): r for r in analytics.pairs_forecast(events.breeding_pairs(t.brood)).collect()}
     assert len(got) == pairs.groupby(["PopID", "Species"]).ngroups
     for (pop, sp), g in pairs.groupby(["PopID", "Species"]):
-        recent = g.sort_values("BreedingSeason", ascending=False).head(10)
-        x, y = recent["BreedingSeason"].astype(float).to_numpy(), recent["n"].astype(float).to_numpy()
-        last = int(recent["BreedingSeason"].max())
-        if len(recent) >= 2 and np.var(x) > 0:
-            slope = float(np.sum((x - x.mean()) * (y - y.mean())) / np.sum((x - x.mean()) ** 2))
-            expect = max(0.0, y.mean() + slope * (last + 1 - x.mean()) * 0.5)
-        else:
-            expect = max(0.0, float(recent.loc[recent["BreedingSeason"].idxmax(), "n"]))
+        x, y = g["BreedingSeason"].astype(float).to_numpy(), g["n"].astype(float).to_numpy()
+        last = int(x.max())
+        w = 0.8 ** (last - x)
+        xm, ym = np.average(x, weights=w), np.average(y, weights=w)
+        slope = np.average((x - xm) * (y - ym), weights=w) / np.average((x - xm) ** 2, weights=w) if len(x) > 1 else 0.0
+        expect = max(0.0, ym + slope * (last + 1 - xm) * 0.5)
         r = got[(pop, sp)]
         assert r["last_season"] == last and r["forecast_season"] == last + 1
         assert abs(r["forecast_n"] - round(expect, 2)) <= 0.011
