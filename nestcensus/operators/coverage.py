@@ -53,11 +53,11 @@ def _element(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"<{name}>"), xml_text(value), F.lit(f"</{name}>"))).otherwise(F.lit(""))
 
 
-def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame) -> DataFrame:
+def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``<coverage>`` element as text, with geographic, temporal and taxonomic parts.
 
-    Taxa are listed by name; the list is a lookup-sized aggregate, one element per
-    matched taxon. Each input is a one-row (or lookup-sized) table, so the joins below
+    Taxa and the registered sites are listed by name; both lists are lookup-sized
+    aggregates, one element per matched taxon or site. Each input is a one-row (or lookup-sized) table, so the joins below
     are on a constant key between single rows.
     """
     taxon_xml = F.concat(
@@ -75,9 +75,11 @@ def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame)
         taxon_xml.alias("x")).alias("t")).agg(
         F.concat_ws("", F.transform(F.sort_array(F.collect_list("t")), lambda s: s["x"])).alias("_taxa"),
         F.count(F.lit(1)).alias("taxon_count"))
+    places = sites.agg(F.concat_ws(", ", F.sort_array(F.collect_set("verbatimLocality"))).alias("_sites"))
     one = F.lit(1)
     geo = F.concat(
-        F.lit("<geographicCoverage><boundingCoordinates>"),
+        F.lit("<geographicCoverage>"), _element("geographicDescription", F.concat(F.lit("Study sites: "), F.col("_sites"))),
+        F.lit("<boundingCoordinates>"),
         _element("westBoundingCoordinate", F.col("west_text")), _element("eastBoundingCoordinate", F.col("east_text")),
         _element("northBoundingCoordinate", F.col("north_text")), _element("southBoundingCoordinate", F.col("south_text")),
         F.lit("</boundingCoordinates></geographicCoverage>"))
@@ -86,9 +88,10 @@ def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame)
         F.lit("</beginDate><endDate>"), _element("calendarDate", F.col("endDate").cast("string")),
         F.lit("</endDate></rangeOfDates></temporalCoverage>"))
     joined = (bounds_texts.withColumn("_k", one).join(temporal.withColumn("_k", one), "_k")
-              .join(tx.withColumn("_k", one), "_k"))
+              .join(tx.withColumn("_k", one), "_k").join(places.withColumn("_k", one), "_k"))
+    general = _element("generalTaxonomicCoverage", F.concat(F.lit("Breeding birds; number of taxa: "), F.col("taxon_count").cast("string")))
     return joined.select(
-        F.concat(F.lit("<coverage>"), geo, tmp, F.lit("<taxonomicCoverage>"), F.col("_taxa"),
+        F.concat(F.lit("<coverage>"), geo, tmp, F.lit("<taxonomicCoverage>"), general, F.col("_taxa"),
                  F.lit("</taxonomicCoverage></coverage>")).alias("coverage_xml"),
         "taxon_count", *BOUND_COLUMNS, "beginDate", "endDate")
 

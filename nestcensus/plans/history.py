@@ -49,7 +49,10 @@ class BatchLog:
         """``batch_id, attempt`` of committed batches (one row per batch)."""
         try:
             return self.spark.read.option("recursiveFileLookup", "true").parquet(self.commits_dir)
-        except AnalysisException:
+        except AnalysisException as error:
+            # No folder yet, or one that a stopped first commit left without a marker.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return self.spark.createDataFrame([], "batch_id long, attempt string")
 
     def committed_ids(self) -> set[int]:

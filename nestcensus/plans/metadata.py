@@ -40,6 +40,10 @@ def validate_coverage_document(xml_text: str) -> None:
         raise MetadataValidationError(f"not well-formed: {err}") from err
     if root.tag != "coverage" or [c.tag for c in root] != ["geographicCoverage", "temporalCoverage", "taxonomicCoverage"]:
         raise MetadataValidationError("coverage must hold geographic, temporal and taxonomic parts in that order")
+    for first in ("geographicCoverage/geographicDescription", "taxonomicCoverage/generalTaxonomicCoverage"):
+        part = root.find(first.split("/")[0])
+        if not len(part) or part[0].tag != first.split("/")[1] or not (part[0].text or "").strip():
+            raise MetadataValidationError(f"{first} missing, empty or not first")
     box = root.find("geographicCoverage/boundingCoordinates")
     values = {}
     for tag, lo, hi in (("westBoundingCoordinate", -180, 180), ("eastBoundingCoordinate", -180, 180),
@@ -79,7 +83,7 @@ def dataset_coverage_metadata(spark: SparkSession, t: Tables, archive_directory:
     occ = read_occurrence(spark, f"{archive_directory.rstrip('/')}/{prefix}_occurrence").agg(
         F.count(F.lit(1)).alias("occurrence_count"))
     rank_taxa = taxa_with_rank_value(taxa, t.backbone)
-    doc = coverage_xml(bounds, groups.select("beginDate", "endDate"), rank_taxa)
+    doc = coverage_xml(bounds, groups.select("beginDate", "endDate"), rank_taxa, sites)
     one = F.lit(1)
     record = (bounds.withColumn("_k", one)
               .join(groups.withColumn("_k", one), "_k").join(site_count.withColumn("_k", one), "_k")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from nestcensus.operators.archive import (Archive, event_core_from_groups, occurrence_extension_from_groups)
 from nestcensus.operators.broods import FIRST, current_broods
 from nestcensus.operators.events import EVENT_COLUMNS_NEEDED, event_groups_of_first_clutches, event_information_from_groups
-from nestcensus.operators.quality import BLOCKING_RULES, archive_checks
+from nestcensus.operators.quality import BLOCKING_RULES, archive_checks, brood_rule_flags
 from nestcensus.operators.spatial import (LOCATION_INFORMATION_COLUMNS, attach_site_geography, box_codes_of,
                                          spatial_extent_of_codes)
 from nestcensus.operators.taxonomy import TAXON_COLUMNS, taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS, require_columns
+from nestcensus.session import stored
 from nestcensus.sources.archive_io import WrittenArchive, read_occurrence, write_archive, write_side_tables
 from nestcensus.sources.tables import Tables
 
@@ -69,8 +70,8 @@ class Publication:
 
 
 def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters = DEFAULT_PARAMETERS,
-            blocking_rules: tuple[str, ...] = BLOCKING_RULES) -> Publication:
-    """Build, check and write the archive under ``directory``.
+            blocking_rules: tuple[str, ...] = BLOCKING_RULES, ordered: bool = False) -> Publication:
+    """Build, check and write the archive under ``directory``, with its rows in published order if ``ordered``.
 
     The current broods (only the columns the archive needs) and the per-event
     aggregate are persisted while the tables are checked and written, so the feed is
@@ -82,7 +83,7 @@ def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters =
     groups = event_groups_of_first_clutches(current.where(F.col("ClutchType_calculated") == FIRST)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        archive = map_to_archive(t, params, current=current, groups=groups)
+        archive = map_to_archive(t, params, ordered, current, groups)
         checks = {r["rule"]: int(r["violations"]) for r in archive_checks(archive.event, archive.occurrence).collect()}
         broken = {r: n for r, n in checks.items() if r in blocking_rules and n > 0}
         if broken:
@@ -95,6 +96,18 @@ def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters =
     return Publication(written, side, checks)
 
 
+def quarantine_deliveries(t: Tables, directory: str) -> tuple[DataFrame, DataFrame]:
+    """Split the delivered rows: those that break a rule, with their ``rules``, and the others unchanged.
+
+    Both are written below ``directory`` (``quarantined``, ``accepted``) and returned as read back.
+    """
+    spark, base = t.brood.sparkSession, directory.rstrip("/")
+    flagged = stored(brood_rule_flags(t.brood, t.species_codes, t.box_location), "flagged_broods")
+    flagged.where(F.size("_rules") > 0).withColumnRenamed("_rules", "rules").write.parquet(f"{base}/quarantined")
+    flagged.where(F.size("_rules") == 0).select(*t.brood.columns).write.parquet(f"{base}/accepted")
+    return spark.read.parquet(f"{base}/quarantined"), spark.read.parquet(f"{base}/accepted")
+
+
 def publish_breeding_archive(t: Tables, directory: str, prefix: str = "breeding",
                              params: ArchiveParameters = DEFAULT_PARAMETERS) -> DataFrame:
     """Run the whole job and return the occurrence table as read back from its files."""

@@ -8,13 +8,15 @@ the defaults of ``nestcensus.params``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, quality, spatial,
                                   taxonomy, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
+from nestcensus.operators.archive import Archive
 from nestcensus.plans import metadata, publish
 from nestcensus.schemas import OCCURRENCE_COLUMNS
-from nestcensus.session import work_folder
+from nestcensus.session import stored, work_folder
 from nestcensus.sources import archive_io
 from nestcensus.sources.tables import read_table, read_tables
 
@@ -23,6 +25,13 @@ def _brood(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "brood")
 
 
+def _archive(spark: SparkSession, folder: str) -> Archive:
+    """The archive's tables over one stored deduplication of the feed."""
+    t = read_tables(spark, folder)
+    return publish.map_to_archive(t, P, current=stored(
+        broods.current_broods(t.brood, publish.ARCHIVE_BROOD_COLUMNS), "current_broods"))
+
+
 def current_broods(spark: SparkSession, folder: str) -> DataFrame:
     return broods.current_broods(_brood(spark, folder))
 
@@ -104,16 +113,18 @@ def archive_descriptor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_checks(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    a = publish.map_to_archive(t, P)
+    a = _archive(spark, folder)
     return quality.archive_checks(a.event, a.occurrence)
 
 
 def write_archive_csv(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    a = publish.map_to_archive(t, P)
-    written = archive_io.write_archive(a.event, a.occurrence, work_folder(spark, "write_archive_csv"), "breeding")
-    return archive_io.read_occurrence(spark, written.occurrence_dir).select(*OCCURRENCE_COLUMNS)
+    a = _archive(spark, folder)
+    event, occurrence = stored(a.event, "event"), stored(a.occurrence, "occurrence")
+    written = archive_io.write_archive(event, occurrence, work_folder(spark, "write_archive_csv"), "breeding")
+    archive_io.check_round_trip(event, archive_io.read_event(spark, written.event_dir))
+    found = archive_io.read_occurrence(spark, written.occurrence_dir).select(*OCCURRENCE_COLUMNS)
+    archive_io.check_round_trip(occurrence, found)
+    return found
 
 
 def geographic_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +153,9 @@ def dataset_coverage_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_xml_fragment(spark: SparkSession, folder: str) -> DataFrame:
-    bounds = coverage.with_bound_texts(geographic_coverage(spark, folder))
-    return coverage.coverage_xml(bounds, temporal_coverage(spark, folder), _taxa_with_species(spark, folder))
+    sites = stored(location_information(spark, folder), "sites")
+    bounds = coverage.with_bound_texts(coverage.geographic_coverage(sites))
+    return coverage.coverage_xml(bounds, temporal_coverage(spark, folder), _taxa_with_species(spark, folder), sites)
 
 
 def site_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,15 +170,14 @@ def location_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_archive_export(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    groups = events.event_groups(t.brood)
+    groups = stored(events.event_groups(t.brood), "event_groups")
     ev = archive.event_core_from_groups(groups, t.pop_codes, spatial.spatial_extent(
         t.brood, t.box_location, t.pop_codes, t.extent_overrides), P)
     return archive.ordered_archive_export(groups, ev, taxonomy.taxon_candidates(t.species_codes, t.backbone), P)
 
 
 def side_tables_handoff(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    a = publish.map_to_archive(t, P)
+    a = _archive(spark, folder)
     target = work_folder(spark, "side_tables_handoff")
     archive_io.write_side_tables(a.taxon_information, a.location_information, target)
     return archive_io.read_side_tables(spark, target)[1]
@@ -247,7 +258,8 @@ def unregistered_sites_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def brood_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return quality.brood_quarantine(t.brood, t.species_codes, t.box_location)
+    held, _ = publish.quarantine_deliveries(t, work_folder(spark, "brood_quarantine"))
+    return held.select("BroodID", "SubmittedAt", F.explode("rules").alias("rule"))
 
 
 def duplicate_submissions_report(spark: SparkSession, folder: str) -> DataFrame:

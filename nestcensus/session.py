@@ -21,12 +21,12 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "nestcensus",
                   driver_memory: str = "16g") -> SparkSession:
-    """A session with AQE on and UTC wall-clock time, for local runs and tests."""
+    """A session with AQE on and UTC wall-clock time; memory and partitions are set for local ones only."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         # In local mode the driver JVM also runs the executors.
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()

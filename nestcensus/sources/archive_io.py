@@ -104,6 +104,18 @@ def write_archive(event: DataFrame, occurrence: DataFrame, directory: str, prefi
     return WrittenArchive(base, event_dir, occ_dir, meta_dir, ev_files, oc_files)
 
 
+class RoundTripError(RuntimeError):
+    """A written table reads back differently."""
+
+
+def check_round_trip(original: DataFrame, written: DataFrame) -> None:
+    """Compare two tables by their row count and the sum of their row hashes, in any row order."""
+    digest = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in original.columns]).cast("decimal(38,0)"))).first()
+    before, after = digest(original), digest(written)
+    if before != after:
+        raise RoundTripError(f"{before[0]} rows written, {after[0]} read back, or their values differ")
+
+
 def read_event(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_folder(spark, path, EVENT_DDL)
 

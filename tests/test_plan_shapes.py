@@ -19,6 +19,15 @@ def test_no_python_and_no_single_partition(spark, small, name):
     assert "SinglePartition" not in plan
 
 
+def test_quarantine_rules_stay_on_the_jvm(spark, small):
+    from nestcensus.operators.quality import brood_quarantine
+    from nestcensus.sources.tables import read_tables
+
+    t = read_tables(spark, small)
+    plan = _plan(brood_quarantine(t.brood, t.species_codes, t.box_location))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "SinglePartition" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     df = q.breeding_pairs(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()

@@ -104,18 +104,20 @@ def test_brood_csv_by_header_and_missing_column(spark, scratch):
 
 def test_metadata_validation_stops_on_bad_document():
     from nestcensus.plans.metadata import MetadataValidationError, validate_coverage_document
-    good = ("<coverage><geographicCoverage><boundingCoordinates><westBoundingCoordinate>4.7</westBoundingCoordinate>"
-            "<eastBoundingCoordinate>5.86816</eastBoundingCoordinate><northBoundingCoordinate>53.27917"
-            "</northBoundingCoordinate><southBoundingCoordinate>51.58225</southBoundingCoordinate></boundingCoordinates>"
-            "</geographicCoverage><temporalCoverage><rangeOfDates><beginDate><calendarDate>1955-04-18</calendarDate>"
-            "</beginDate><endDate><calendarDate>2023-05-17</calendarDate></endDate></rangeOfDates></temporalCoverage>"
-            "<taxonomicCoverage><taxonomicClassification><taxonRankName>Species</taxonRankName><taxonRankValue>"
-            "Parus major</taxonRankValue><commonName>Great tit</commonName><taxonId provider=\"https://www.gbif.org/\">"
-            "9705453</taxonId></taxonomicClassification></taxonomicCoverage></coverage>")
+    good = ("<coverage><geographicCoverage><geographicDescription>Study sites: Aldry</geographicDescription><boundingCoordinates>"
+            "<westBoundingCoordinate>1.5</westBoundingCoordinate><eastBoundingCoordinate>2.25</eastBoundingCoordinate>"
+            "<northBoundingCoordinate>41.125</northBoundingCoordinate><southBoundingCoordinate>40.5</southBoundingCoordinate>"
+            "</boundingCoordinates></geographicCoverage><temporalCoverage><rangeOfDates><beginDate><calendarDate>2001-04-02"
+            "</calendarDate></beginDate><endDate><calendarDate>2011-06-03</calendarDate></endDate></rangeOfDates></temporalCoverage>"
+            "<taxonomicCoverage><generalTaxonomicCoverage>One taxon</generalTaxonomicCoverage><taxonomicClassification>"
+            "<taxonRankName>Species</taxonRankName><taxonRankValue>Avis ficta</taxonRankValue><taxonId provider=\"x\">12</taxonId>"
+            "</taxonomicClassification></taxonomicCoverage></coverage>")
     validate_coverage_document(good)
     with pytest.raises(MetadataValidationError):
-        validate_coverage_document(good.replace("4.7<", "1.0E-4<"))
+        validate_coverage_document(good.replace("1.5<", "1.0E-4<"))
     with pytest.raises(MetadataValidationError):
-        validate_coverage_document(good.replace("1955-04-18", "2030-01-01"))
+        validate_coverage_document(good.replace("2001-04-02", "2030-01-01"))
     with pytest.raises(MetadataValidationError):
         validate_coverage_document(good.replace("<coverage>", "<coverage><x/>"))
+    with pytest.raises(MetadataValidationError):
+        validate_coverage_document(good.replace("Study sites: Aldry", " "))

@@ -3,12 +3,14 @@
 import re
 from urllib.parse import unquote
 
+import pytest
 from pyspark.sql import functions as F
 
 from nestcensus.operators.graph import connected_components
+from nestcensus.operators.models import clutch_type_classifier
 from nestcensus.plans.history import EventTable, incremental_archive_refresh
-from nestcensus.plans.publish import archives_by_owner
-from nestcensus.sources.archive_io import read_versioned, write_versioned
+from nestcensus.plans.publish import archives_by_owner, quarantine_deliveries
+from nestcensus.sources.archive_io import RoundTripError, check_round_trip, read_versioned, write_versioned
 from nestcensus.sources.csv import read_species_codes_csv
 from nestcensus.sources.tables import read_tables
 
@@ -66,3 +68,29 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(400).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     found = connected_components(chain.unionByName(spark.createDataFrame([(900, 901), (901, 900), (5, 5)], "src long, dst long")))
     assert {r["node"]: r["component"] for r in found.collect()} == {**{i: 0 for i in range(401)}, 900: 900, 901: 900}
+
+
+def test_every_delivered_row_is_held_or_accepted(spark, small, scratch):
+    t = read_tables(spark, small)
+    held, accepted = quarantine_deliveries(t, scratch)
+    assert held.count() and held.where("size(rules) = 0").count() == 0 and accepted.columns == t.brood.columns
+    both, delivered = held.select(*t.brood.columns).unionByName(accepted), t.brood.distinct()
+    assert both.exceptAll(delivered).count() == 0 and delivered.exceptAll(both).count() == 0
+
+
+def test_round_trip_check_finds_one_changed_value(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    check_round_trip(rows, rows.orderBy(F.desc("id")))
+    with pytest.raises(RoundTripError):
+        check_round_trip(rows, rows.withColumn("name", F.coalesce("name", F.lit("b"))))
+
+
+def test_predicted_types_do_not_depend_on_the_partitions(spark, small):
+    brood = read_tables(spark, small).brood
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = {tuple(r) for r in clutch_type_classifier(brood).collect()}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert {tuple(r) for r in clutch_type_classifier(brood.repartition(5)).collect()} == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
