@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.functions import event_id
-from nestcensus.operators.broods import first_clutches
-from nestcensus.operators.events import GROUP_KEYS, breeding_pairs, event_groups, event_information_from_groups
-from nestcensus.operators.spatial import attach_site_geography, spatial_extent
+from nestcensus.operators.broods import current_broods, first_clutches
+from nestcensus.operators.events import (ARCHIVE_BROOD_COLUMNS, GROUP_KEYS, box_facts, breeding_pairs, event_groups_of_boxes,
+                                         event_information_from_groups)
+from nestcensus.operators.spatial import attach_site_geography, box_codes_of, spatial_extent_of_codes
 from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE
 from nestcensus.operators.taxonomy import taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters, sql_literal
 from nestcensus.schemas import EVENT_COLUMNS, OCCURRENCE_COLUMNS
+from nestcensus.session import checkpoint_root, stored
 
 BASIS_OF_RECORD = "HumanObservation"
 OCCURRENCE_STATUS = "present"
@@ -29,12 +31,13 @@ OCCURRENCE_STATUS = "present"
 
 @dataclass(frozen=True)
 class Archive:
-    """The published tables and the two side tables the metadata job reads."""
+    """The published tables, the two side tables the metadata job reads, and the ``event_groups`` behind them."""
 
     event: DataFrame
     occurrence: DataFrame
     taxon_information: DataFrame
     location_information: DataFrame
+    groups: DataFrame
 
 
 def event_core_from_groups(groups: DataFrame, pop_codes: DataFrame, uncertainty: DataFrame,
@@ -49,9 +52,13 @@ def event_core_from_groups(groups: DataFrame, pop_codes: DataFrame, uncertainty:
 
 def event_core(brood: DataFrame, box_location: DataFrame, pop_codes: DataFrame, overrides: DataFrame | None = None,
                params: ArchiveParameters = DEFAULT_PARAMETERS, ordered: bool = False) -> DataFrame:
-    """One Event row per site, season and species with first clutches."""
-    unc = spatial_extent(brood, box_location, pop_codes, overrides)
-    return event_core_from_groups(event_groups(brood), pop_codes, unc, params, ordered)
+    """One Event row per site, season and species with first clutches.
+
+    The events and the boxes in use come from one stored table of box facts.
+    """
+    facts = stored(box_facts(current_broods(brood, ARCHIVE_BROOD_COLUMNS)), "box_facts")
+    unc = spatial_extent_of_codes(box_codes_of(facts), box_location, pop_codes, overrides)
+    return event_core_from_groups(event_groups_of_boxes(facts), pop_codes, unc, params, ordered)
 
 
 def occurrences_of_groups(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -106,7 +113,6 @@ def number_rows(df: DataFrame, order: list, position: str = "position") -> DataF
     partition) then give each partition's starting position.
     """
     spark = df.sparkSession
-    from nestcensus.session import checkpoint_root
     checkpoint_root(spark)
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", 33))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.functions import day_of_year, event_id, strict_date
-from nestcensus.operators.broods import first_clutches
+from nestcensus.operators.broods import FIRST, first_clutches
 from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, FIRST_CLUTCHES_CTE, sql_strict_date
 from nestcensus.params import DEFAULT_PARAMETERS, sql_literal
 
 GROUP_KEYS = ["PopID", "BreedingSeason", "Species"]
-EVENT_COLUMNS_NEEDED = _NEEDED = ["BroodID", "SubmittedAt", "PopID", "BreedingSeason", "Species", "LocationID",
-           "ClutchType_calculated", "LayDate_observed", "LayDate_min", "LayDate_max"]
+ARCHIVE_BROOD_COLUMNS = ["BroodID", "SubmittedAt", "PopID", "BreedingSeason", "Species", "LocationID",
+                         "ClutchType_calculated", "LayDate_observed", "LayDate_min", "LayDate_max"]
 
 # Constant event terms.
 LANGUAGE = "en"
@@ -39,18 +39,28 @@ def event_groups(brood: DataFrame) -> DataFrame:
     parsed LayDate_min or LayDate_observed, maxLD the latest LayDate_max or
     LayDate_observed.
     """
-    return event_groups_of_first_clutches(first_clutches(brood, _NEEDED))
+    return event_groups_of_boxes(box_facts(first_clutches(brood, ARCHIVE_BROOD_COLUMNS)))
 
 
-def event_groups_of_first_clutches(fc: DataFrame) -> DataFrame:
-    """``event_groups`` from rows that are already current first clutches."""
+def box_facts(current: DataFrame) -> DataFrame:
+    """One row per site, season, species and box of rows that are current broods.
+
+    ``n``, ``minLD`` and ``maxLD`` cover the first clutches only. The events, the sites,
+    the box codes in use and the observed species all follow from this table, so a job
+    that needs several of them reads the feed once.
+    """
+    first = F.col("ClutchType_calculated") == FIRST
     obs = strict_date("LayDate_observed")
-    per_box = fc.groupBy(*GROUP_KEYS, "LocationID").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.least(strict_date("LayDate_min"), obs)).alias("minLD"),
-        F.max(F.greatest(strict_date("LayDate_max"), obs)).alias("maxLD"),
+    return current.groupBy(*GROUP_KEYS, "LocationID").agg(
+        F.count_if(first).alias("n"),
+        F.min(F.when(first, F.least(strict_date("LayDate_min"), obs))).alias("minLD"),
+        F.max(F.when(first, F.greatest(strict_date("LayDate_max"), obs))).alias("maxLD"),
     )
-    return per_box.groupBy(*GROUP_KEYS).agg(
+
+
+def event_groups_of_boxes(facts: DataFrame) -> DataFrame:
+    """``event_groups`` from a ``box_facts`` table."""
+    return facts.where("n > 0").groupBy(*GROUP_KEYS).agg(
         F.sum("n").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("sampleSizeValue"),
         F.min("minLD").alias("minLD"),
@@ -76,7 +86,7 @@ def with_event_dates(groups: DataFrame) -> DataFrame:
 
 def lay_date_range(brood: DataFrame) -> DataFrame:
     """Earliest and latest lay date per group, the interval text and days of year."""
-    fc = first_clutches(brood, _NEEDED)
+    fc = first_clutches(brood, ARCHIVE_BROOD_COLUMNS)
     obs = strict_date("LayDate_observed")
     groups = fc.groupBy(*GROUP_KEYS).agg(
         F.min(F.least(strict_date("LayDate_min"), obs)).alias("minLD"),

@@ -16,6 +16,7 @@ from nestcensus.functions import haversine_m, uncertainty_m
 from nestcensus.functions.geo import edge_distance_columns, round_coordinate
 from nestcensus.operators.broods import current_broods
 from nestcensus.operators.sqltext import CURRENT_BROODS_CTE, sql_haversine, sql_uncertainty
+from nestcensus.session import stored
 
 BOX_COLUMNS = ["minLat", "maxLat", "minLon", "maxLon"]
 POSITION_KEYS = ["PopID", "LocationID", "Latitude", "Longitude"]
@@ -109,10 +110,14 @@ LOCATION_INFORMATION_COLUMNS = ["PopID", "verbatimLocality", "country", "country
 
 def location_information(brood: DataFrame, box_location: DataFrame, pop_codes: DataFrame,
                          overrides: DataFrame | None = None, continent: str = "Europe") -> DataFrame:
-    """One row per site with any current brood (null PopID included once)."""
-    sites = current_broods(brood, ["PopID"]).select("PopID").distinct()
-    return attach_site_geography(sites, pop_codes, spatial_extent(brood, box_location, pop_codes, overrides),
-                                 continent).select(*LOCATION_INFORMATION_COLUMNS)
+    """One row per site with any current brood (null PopID included once).
+
+    The sites and the boxes in use come from one stored list of (site, box) pairs.
+    """
+    used = stored(current_broods(brood, ["PopID", "LocationID"]).select("PopID", "LocationID").distinct(), "used_boxes")
+    uncertainty = spatial_extent_of_codes(box_codes_of(used), box_location, pop_codes, overrides)
+    return attach_site_geography(used.select("PopID").distinct(), pop_codes, uncertainty, continent).select(
+        *LOCATION_INFORMATION_COLUMNS)
 
 
 def attach_site_geography(df: DataFrame, pop_codes: DataFrame, uncertainty: DataFrame,

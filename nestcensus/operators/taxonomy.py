@@ -66,18 +66,15 @@ def taxon_information(brood: DataFrame, species_codes: DataFrame, backbone: Data
 
 def unmatched_taxa_report(brood: DataFrame, species_codes: DataFrame, backbone: DataFrame) -> DataFrame:
     """Observed codes with no taxonomy: why, how many candidates, pairs and events."""
-    taxa = observed_taxa(brood, species_codes)
-    known = species_codes.select(F.col("Species").alias("SpeciesID"), F.lit(True).alias("_known"))
+    names = species_codes.select(F.col("Species").alias("SpeciesID"), "BinomialName", F.lit(True).alias("_known"))
     any_status = backbone.groupBy(F.col("canonicalname").alias("BinomialName")).agg(F.count(F.lit(1)).alias("candidates"))
     accepted = (accepted_exact(backbone).select(F.col("canonicalname").alias("BinomialName")).distinct()
                 .withColumn("_accepted", F.lit(True)))
     pairs = breeding_pairs(brood).groupBy(F.col("Species").alias("SpeciesID")).agg(
         F.sum("n").cast("bigint").alias("pairs"), F.count(F.lit(1)).alias("events"))
-    report = (taxa.join(known, "SpeciesID", "left")
+    report = (pairs.join(names, "SpeciesID", "left")
               .join(any_status, "BinomialName", "left")
-              .join(accepted, "BinomialName", "left")
-              .join(pairs, taxa["SpeciesID"].eqNullSafe(pairs["SpeciesID"]), "left")
-              .drop(pairs["SpeciesID"]))
+              .join(accepted, "BinomialName", "left"))
     reason = (F.when(F.col("SpeciesID").isNull(), "null_code")
               .when(F.col("_known").isNull(), "unknown_code")
               .when(F.col("_accepted").isNull(), "no_accepted_exact_match"))

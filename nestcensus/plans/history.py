@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nestcensus.functions import event_id
 from nestcensus.operators.archive import event_core_from_groups
 from nestcensus.operators.broods import FIRST, current_broods
-from nestcensus.operators.events import GROUP_KEYS, event_groups_of_first_clutches
+from nestcensus.operators.events import GROUP_KEYS, box_facts, event_groups_of_boxes
 from nestcensus.operators.spatial import box_codes_of, spatial_extent_of_codes
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS
@@ -181,7 +181,7 @@ class EventTable:
         fc = _first(current)
         if affected is not None:
             fc = fc.join(affected, [fc[k].eqNullSafe(affected[k]) for k in GROUP_KEYS], "left_semi")
-        ev = event_core_from_groups(event_groups_of_first_clutches(fc), self.pop_codes, unc, self.params)
+        ev = event_core_from_groups(event_groups_of_boxes(box_facts(fc)), self.pop_codes, unc, self.params)
         return ev.withColumn(DELETED, F.lit(False))
 
     def apply(self, batch_id: int, submissions: DataFrame, before: DataFrame | None = None) -> DataFrame | None:

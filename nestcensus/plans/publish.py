@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestcensus.operators.archive import (Archive, event_core_from_groups, occurrence_extension_from_groups)
-from nestcensus.operators.broods import FIRST, current_broods
-from nestcensus.operators.events import EVENT_COLUMNS_NEEDED, event_groups_of_first_clutches, event_information_from_groups
+from nestcensus.operators.broods import current_broods
+from nestcensus.operators.events import (ARCHIVE_BROOD_COLUMNS, box_facts, event_groups_of_boxes,
+                                         event_information_from_groups)
 from nestcensus.operators.quality import BLOCKING_RULES, archive_checks, brood_rule_flags
 from nestcensus.operators.spatial import (LOCATION_INFORMATION_COLUMNS, attach_site_geography, box_codes_of,
                                          spatial_extent_of_codes)
@@ -19,9 +19,14 @@ from nestcensus.operators.taxonomy import TAXON_COLUMNS, taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS, require_columns
 from nestcensus.session import stored
-from nestcensus.sources.archive_io import WrittenArchive, read_occurrence, write_archive, write_side_tables
+from nestcensus.sources.archive_io import (DESCRIPTOR_NAME, WrittenArchive, descriptor_xml, read_occurrence, write_archive,
+                                           write_side_tables, write_text_document)
+from nestcensus.sources.csv import CSV_WRITE_OPTIONS, csv_ready, spark_files
 from nestcensus.sources.tables import Tables
 
+OWNER_FOLDER = "owner_folder"
+UNASSIGNED = "__unassigned__"
+
 
 class ArchiveCheckError(RuntimeError):
     """The archive breaks a structural rule and must not be published."""
@@ -33,31 +38,25 @@ def validate_inputs(t: Tables) -> None:
         require_columns(getattr(t, name), name)
 
 
-ARCHIVE_BROOD_COLUMNS = EVENT_COLUMNS_NEEDED
-
-
-def map_to_archive(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS, ordered: bool = False,
-                   current: DataFrame | None = None, groups: DataFrame | None = None) -> Archive:
-    """The whole mapping as one lazy plan over one deduplication of the brood feed.
+def map_to_archive(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS, ordered: bool = False) -> Archive:
+    """The whole mapping over one read of the brood feed.
 
-    Events, occurrences, the observed taxa, the sites and the box occupancy all come
-    from the current broods; pass ``current`` and ``groups`` (for example persisted
-    ``current_broods`` and ``event_groups`` results) to share them between outputs that
-    are written by separate jobs.
+    The feed is deduplicated and reduced to one stored row per site, season, species
+    and box. Events, occurrences, the observed taxa, the sites and the box occupancy all
+    come from that table, also when they are written by separate jobs.
     """
     validate_inputs(t)
-    cur = current if current is not None else current_broods(t.brood, ARCHIVE_BROOD_COLUMNS)
-    g = groups if groups is not None else event_groups_of_first_clutches(
-        cur.where(F.col("ClutchType_calculated") == FIRST))
-    unc = spatial_extent_of_codes(box_codes_of(cur), t.box_location, t.pop_codes, t.extent_overrides)
+    facts = stored(box_facts(current_broods(t.brood, ARCHIVE_BROOD_COLUMNS)), "box_facts")
+    g = event_groups_of_boxes(facts)
+    unc = spatial_extent_of_codes(box_codes_of(facts), t.box_location, t.pop_codes, t.extent_overrides)
     cands = taxon_candidates(t.species_codes, t.backbone)
     event = event_core_from_groups(g, t.pop_codes, unc, params, ordered)
     occurrence = occurrence_extension_from_groups(g, cands, params, ordered)
     observed = g.select(F.col("Species").alias("SpeciesID")).distinct()
     taxa = cands.join(observed, "SpeciesID", "left_semi").select(*TAXON_COLUMNS)
-    sites = cur.select("PopID").distinct()
+    sites = facts.select("PopID").distinct()
     location = attach_site_geography(sites, t.pop_codes, unc, params.continent).select(*LOCATION_INFORMATION_COLUMNS)
-    return Archive(event, occurrence, taxa, location)
+    return Archive(event, occurrence, taxa, location, g)
 
 
 @dataclass(frozen=True)
@@ -71,28 +70,14 @@ class Publication:
 
 def publish(t: Tables, directory: str, prefix: str, params: ArchiveParameters = DEFAULT_PARAMETERS,
             blocking_rules: tuple[str, ...] = BLOCKING_RULES, ordered: bool = False) -> Publication:
-    """Build, check and write the archive under ``directory``, with its rows in published order if ``ordered``.
-
-    The current broods (only the columns the archive needs) and the per-event
-    aggregate are persisted while the tables are checked and written, so the feed is
-    deduplicated once for all outputs; cached blocks lost with an executor are
-    recomputed from the scan.
-    """
-    validate_inputs(t)
-    current = current_broods(t.brood, ARCHIVE_BROOD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = event_groups_of_first_clutches(current.where(F.col("ClutchType_calculated") == FIRST)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        archive = map_to_archive(t, params, ordered, current, groups)
-        checks = {r["rule"]: int(r["violations"]) for r in archive_checks(archive.event, archive.occurrence).collect()}
-        broken = {r: n for r, n in checks.items() if r in blocking_rules and n > 0}
-        if broken:
-            raise ArchiveCheckError(f"archive not published, rules broken: {broken}")
-        written = write_archive(archive.event, archive.occurrence, directory, prefix)
-        side = write_side_tables(archive.taxon_information, archive.location_information, f"{directory.rstrip('/')}/side_tables")
-    finally:
-        groups.unpersist()
-        current.unpersist()
+    """Build, check and write the archive under ``directory``, with its rows in published order if ``ordered``."""
+    archive = map_to_archive(t, params, ordered)
+    checks = {r["rule"]: int(r["violations"]) for r in archive_checks(archive.event, archive.occurrence).collect()}
+    broken = {r: n for r, n in checks.items() if r in blocking_rules and n > 0}
+    if broken:
+        raise ArchiveCheckError(f"archive not published, rules broken: {broken}")
+    written = write_archive(archive.event, archive.occurrence, directory, prefix)
+    side = write_side_tables(archive.taxon_information, archive.location_information, f"{directory.rstrip('/')}/side_tables")
     return Publication(written, side, checks)
 
 
@@ -124,49 +109,25 @@ def archives_by_owner(t: Tables, directory: str, prefix: str = "breeding",
     partitioned by owner; events of unregistered sites go to the folder of
     ``__unassigned__``. Returns the events with their owner.
     """
-    from nestcensus.sources.archive_io import descriptor_xml
-    from nestcensus.sources.csv import CSV_WRITE_OPTIONS, csv_ready, spark_files
-    spark = t.brood.sparkSession
-    current = current_broods(t.brood, ARCHIVE_BROOD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = event_groups_of_first_clutches(current.where(F.col("ClutchType_calculated") == FIRST)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        archive = map_to_archive(t, params, current=current, groups=groups)
-        ev = event_core_with_owner(t, params, current=current, groups=groups)
-        base = directory.rstrip("/")
-        ev_out = ev.withColumn(OWNER_FOLDER, F.coalesce(F.col("owner"), F.lit(UNASSIGNED)))
-        occ_out = archive.occurrence.join(ev_out.select("eventID", OWNER_FOLDER), "eventID")
-        for df, name in ((ev_out.drop("owner"), "event"), (occ_out, "occurrence")):
-            (csv_ready(df).withColumn("file", F.lit(f"{prefix}_{name}")).write.mode("append").options(**CSV_WRITE_OPTIONS)
-             .partitionBy(OWNER_FOLDER, "file").csv(base))
-    finally:
-        groups.unpersist()
-        current.unpersist()
+    spark, base = t.brood.sparkSession, directory.rstrip("/")
+    archive = map_to_archive(t, params)
+    info = event_information_from_groups(archive.groups, params.protocol, params.institution, params.institution_id)
+    uncertainty = archive.location_information.select("PopID", "coordinateUncertaintyInMeters")
+    owners = t.pop_codes.select("PopID", F.col("Owner").alias("owner"))
+    ev = stored(attach_site_geography(info, t.pop_codes, uncertainty, params.continent).join(owners, "PopID", "left")
+                .select("owner", *EVENT_COLUMNS), "events_by_owner")
+    ev_out = ev.withColumn(OWNER_FOLDER, F.coalesce(F.col("owner"), F.lit(UNASSIGNED)))
+    occ_out = archive.occurrence.join(ev_out.select("eventID", OWNER_FOLDER), "eventID")
+    for df, name in ((ev_out.drop("owner"), "event"), (occ_out, "occurrence")):
+        (csv_ready(df).withColumn("file", F.lit(f"{prefix}_{name}")).write.mode("append").options(**CSV_WRITE_OPTIONS)
+         .partitionBy(OWNER_FOLDER, "file").csv(base))
     # The parts by owner folder and file; names are decoded once from the listing.
     parts: dict[str, dict[str, list[str]]] = {}
     for path in sorted(map(unquote, spark_files(spark, base))):
         owner, file, part = path.split(f"/{OWNER_FOLDER}=")[1].split("/")
         parts.setdefault(owner, {}).setdefault(file.removeprefix("file="), []).append(f"{file}/{part}")
-    docs = [(descriptor_xml(archive.event.columns, archive.occurrence.columns, files[f"{prefix}_event"],
-                            files[f"{prefix}_occurrence"]), unquote(owner), "descriptor") for owner, files in parts.items()]
-    (spark.createDataFrame(docs, f"value string, {OWNER_FOLDER} string, file string").repartition(OWNER_FOLDER).write
-     .mode("append").partitionBy(OWNER_FOLDER, "file").text(base))
+    for owner, files in parts.items():
+        write_text_document(spark, descriptor_xml(archive.event.columns, archive.occurrence.columns, files[f"{prefix}_event"],
+                                                  files[f"{prefix}_occurrence"]), f"{base}/{OWNER_FOLDER}={owner}/{DESCRIPTOR_NAME}")
     return ev.select("owner", "eventID", "sampleSizeValue", "eventDate", "year", "countryCode",
                      "coordinateUncertaintyInMeters")
-
-
-OWNER_FOLDER = "owner_folder"
-UNASSIGNED = "__unassigned__"
-
-
-def event_core_with_owner(t: Tables, params: ArchiveParameters = DEFAULT_PARAMETERS,
-                          current: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
-    """The Event table with the Owner of each event's site (null when unregistered)."""
-    cur = current if current is not None else current_broods(t.brood, ARCHIVE_BROOD_COLUMNS)
-    g = groups if groups is not None else event_groups_of_first_clutches(
-        cur.where(F.col("ClutchType_calculated") == FIRST))
-    unc = spatial_extent_of_codes(box_codes_of(cur), t.box_location, t.pop_codes, t.extent_overrides)
-    info = event_information_from_groups(g, params.protocol, params.institution, params.institution_id)
-    owners = t.pop_codes.select("PopID", F.col("Owner").alias("owner"))
-    ev = attach_site_geography(info, t.pop_codes, unc, params.continent).join(owners, "PopID", "left")
-    return ev.select("owner", *EVENT_COLUMNS)

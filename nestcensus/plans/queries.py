@@ -26,10 +26,7 @@ def _brood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, folder: str) -> Archive:
-    """The archive's tables over one stored deduplication of the feed."""
-    t = read_tables(spark, folder)
-    return publish.map_to_archive(t, P, current=stored(
-        broods.current_broods(t.brood, publish.ARCHIVE_BROOD_COLUMNS), "current_broods"))
+    return publish.map_to_archive(read_tables(spark, folder), P)
 
 
 def current_broods(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +106,7 @@ def publish_breeding_archive(spark: SparkSession, folder: str) -> DataFrame:
 def archive_descriptor(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     pub = publish.publish(t, work_folder(spark, "archive_descriptor"), "breeding", P)
-    return archive_io.descriptor_rows(spark, pub.written.descriptor_dir)
+    return archive_io.descriptor_rows(spark, pub.written.descriptor)
 
 
 def archive_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +150,14 @@ def dataset_coverage_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_xml_fragment(spark: SparkSession, folder: str) -> DataFrame:
-    sites = stored(location_information(spark, folder), "sites")
-    bounds = coverage.with_bound_texts(coverage.geographic_coverage(sites))
-    return coverage.coverage_xml(bounds, temporal_coverage(spark, folder), _taxa_with_species(spark, folder), sites)
+    t = read_tables(spark, folder)
+    facts = stored(events.box_facts(broods.current_broods(t.brood, events.ARCHIVE_BROOD_COLUMNS)), "box_facts")
+    unc = spatial.spatial_extent_of_codes(spatial.box_codes_of(facts), t.box_location, t.pop_codes, t.extent_overrides)
+    sites = stored(spatial.attach_site_geography(facts.select("PopID").distinct(), t.pop_codes, unc, P.continent), "sites")
+    taxa = taxonomy.taxon_candidates(t.species_codes, t.backbone).join(
+        facts.where("n > 0").select(F.col("Species").alias("SpeciesID")).distinct(), "SpeciesID", "left_semi")
+    return coverage.coverage_xml(coverage.with_bound_texts(coverage.geographic_coverage(sites)),
+                                 coverage.temporal_coverage(facts), taxa, sites)
 
 
 def site_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,9 +172,10 @@ def location_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_archive_export(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    groups = stored(events.event_groups(t.brood), "event_groups")
-    ev = archive.event_core_from_groups(groups, t.pop_codes, spatial.spatial_extent(
-        t.brood, t.box_location, t.pop_codes, t.extent_overrides), P)
+    facts = stored(events.box_facts(broods.current_broods(t.brood, events.ARCHIVE_BROOD_COLUMNS)), "box_facts")
+    groups = stored(events.event_groups_of_boxes(facts), "event_groups")
+    ev = archive.event_core_from_groups(groups, t.pop_codes, spatial.spatial_extent_of_codes(
+        spatial.box_codes_of(facts), t.box_location, t.pop_codes, t.extent_overrides), P)
     return archive.ordered_archive_export(groups, ev, taxonomy.taxon_candidates(t.species_codes, t.backbone), P)
 
 

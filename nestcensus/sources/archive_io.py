@@ -25,7 +25,7 @@ class WrittenArchive:
     directory: str
     event_dir: str
     occurrence_dir: str
-    descriptor_dir: str
+    descriptor: str
     event_files: list[str]
     occurrence_files: list[str]
 
@@ -66,8 +66,14 @@ def _escape(text: str) -> str:
 
 
 def write_text_document(spark: SparkSession, text: str, path: str) -> None:
-    """Write one small document as a single text part under ``path``."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    """Write one small document as the file ``path``, on any storage that Spark reaches; it must not exist yet."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = files.create(target, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
 
 
 def read_text_document(spark: SparkSession, path: str) -> str:
@@ -98,10 +104,10 @@ def write_archive(event: DataFrame, occurrence: DataFrame, directory: str, prefi
     base = directory.rstrip("/")
     event_dir, ev_files = write_event(event, base, prefix)
     occ_dir, oc_files = write_occurrence(occurrence, base, prefix)
-    meta_dir = f"{base}/{DESCRIPTOR_NAME}"
+    descriptor = f"{base}/{DESCRIPTOR_NAME}"
     xml = descriptor_xml(event.columns, occurrence.columns, _relative(ev_files, base), _relative(oc_files, base))
-    write_text_document(spark, xml, meta_dir)
-    return WrittenArchive(base, event_dir, occ_dir, meta_dir, ev_files, oc_files)
+    write_text_document(spark, xml, descriptor)
+    return WrittenArchive(base, event_dir, occ_dir, descriptor, ev_files, oc_files)
 
 
 class RoundTripError(RuntimeError):
@@ -130,7 +136,7 @@ def _as_array(doc: DataFrame, path: str):
     return F.col(path) if isinstance(field.dataType, ArrayType) else F.array(F.col(path))
 
 
-def descriptor_rows(spark: SparkSession, descriptor_dir: str) -> DataFrame:
+def descriptor_rows(spark: SparkSession, descriptor: str) -> DataFrame:
     """The written descriptor parsed back with Spark's XML reader, one row per column entry.
 
     Columns: ``file, row_type, role, index, term``; the id (core) and coreid
@@ -139,7 +145,7 @@ def descriptor_rows(spark: SparkSession, descriptor_dir: str) -> DataFrame:
     parts = []
     for tag, file_name, key_tag in (("core", "event", "id"), ("extension", "occurrence", "coreid")):
         doc = (spark.read.format("xml").option("rowTag", tag).option("attributePrefix", "_")
-               .option("inferSchema", "false").load(descriptor_dir))
+               .option("inferSchema", "false").load(descriptor))
         fields = doc.select(F.col("_rowType").alias("row_type"), F.explode(_as_array(doc, "field")).alias("f")).select(
             F.lit(file_name).alias("file"), "row_type", F.lit("field").alias("role"),
             F.col("f._index").cast("int").alias("index"), F.col("f._term").alias("term"))
@@ -152,11 +158,11 @@ def descriptor_rows(spark: SparkSession, descriptor_dir: str) -> DataFrame:
     return out
 
 
-def descriptor_files(spark: SparkSession, descriptor_dir: str) -> DataFrame:
+def descriptor_files(spark: SparkSession, descriptor: str) -> DataFrame:
     """``file, location``: the part files each archive file lists in the descriptor."""
     parts = []
     for tag, file_name in (("core", "event"), ("extension", "occurrence")):
-        doc = spark.read.format("xml").option("rowTag", tag).option("inferSchema", "false").load(descriptor_dir)
+        doc = spark.read.format("xml").option("rowTag", tag).option("inferSchema", "false").load(descriptor)
         parts.append(doc.select(F.lit(file_name).alias("file"), F.explode(_as_array(doc, "files.location")).alias("location")))
     return parts[0].unionByName(parts[1])
 

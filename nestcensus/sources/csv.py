@@ -4,12 +4,17 @@ Files of one delivery may order their columns differently. Each file's header is
 read first; files sharing a header are read together, columns selected by name and
 cast, and the groups are combined by name. Cells are read as text so the token 'NA'
 becomes null and a malformed date never aborts the scan.
+
+Brood and box files are split among tasks. A delivery with line breaks inside quoted
+fields must say so (``line_breaks=True``), and then each file is read by one task; without
+it such a file fails instead of giving broken rows.
 """
 
 from __future__ import annotations
 
 import csv as _csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,23 +40,22 @@ BROOD_TYPES = {
 
 
 def headers_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """Header columns of every CSV file under ``paths``, found in one Spark job.
+    """Header columns of every CSV file under ``paths``; empty files are left out.
 
-    The header is the first line of each file: the earliest row of the split that
-    starts at offset 0. Only one short line per file reaches the driver.
+    Spark reads one line of a file for this, not its data. Several files are looked at together.
     """
-    lines = (spark.read.text(list(paths)).where(F.input_file_block_start() == 0)
-             .select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("i"), "value"))
-    first = lines.groupBy("file").agg(F.min_by("value", "i").alias("header")).collect()
-    out = {}
-    for row in first:
-        text = (row["header"] or "").lstrip("\ufeff")
-        out[unquote(row["file"])] = tuple(next(_csv.reader([text], delimiter=",", quotechar='"')))
-    return out
+    files = [unquote(f) for f in spark.read.text(list(paths)).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        line = spark.read.text(file).first()
+        return tuple(next(_csv.reader([line["value"].lstrip("\ufeff")]))) if line else ()
+
+    with ThreadPoolExecutor(16) as pool:
+        return {file: names for file, names in zip(files, pool.map(header, files)) if names}
 
 
 def read_by_header(spark: SparkSession, paths: Sequence[str], required: Sequence[str],
-                   null_value: str = NULL_TOKEN) -> DataFrame:
+                   null_value: str = NULL_TOKEN, line_breaks: bool = True) -> DataFrame:
     """All files as text columns bound by header name; a missing required column fails.
 
     Files sharing a header are read by one scan with that header's column order; the
@@ -68,7 +72,7 @@ def read_by_header(spark: SparkSession, paths: Sequence[str], required: Sequence
         if missing:
             raise ValueError(f"{group[0]}: missing required column(s) {missing}")
         schema = StructType.fromDDL(", ".join(f"`{c}` string" for c in header))
-        parts.append(spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value)
+        parts.append(spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value).option("multiLine", line_breaks)
                      .option("enforceSchema", "false").schema(schema).csv(group))
     if not parts:
         raise ValueError("no CSV files found")
@@ -87,9 +91,9 @@ def _cast(name: str, kind: str) -> Column:
     return c.cast(kind).alias(name)
 
 
-def read_brood_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_brood_csv(spark: SparkSession, paths: Sequence[str], line_breaks: bool = False) -> DataFrame:
     """Typed brood rows from delivered CSV files; all 18 brood columns must be present."""
-    raw = read_by_header(spark, paths, list(BROOD_TYPES))
+    raw = read_by_header(spark, paths, list(BROOD_TYPES), line_breaks=line_breaks)
     return raw.select(*[_cast(c, BROOD_TYPES[c]) for c in BROOD_TYPES])
 
 
@@ -100,10 +104,10 @@ def _read_typed(spark: SparkSession, paths: Sequence[str], ddl: str, required: S
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in present])
 
 
-def read_location_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_location_csv(spark: SparkSession, paths: Sequence[str], line_breaks: bool = False) -> DataFrame:
     """Typed nest-box records; LocationID, PopID, Latitude and Longitude are required."""
     schema = ddl_schema(BOX_LOCATION_DDL)
-    raw = read_by_header(spark, paths, ["LocationID", "PopID", "Latitude", "Longitude"])
+    raw = read_by_header(spark, paths, ["LocationID", "PopID", "Latitude", "Longitude"], line_breaks=line_breaks)
     return raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                         for f in schema.fields])
 

@@ -18,18 +18,18 @@ BROOD_ROWS = [
     ("AAA", 2020, "CYACAE", "a3", "first", None, None, None),
     ("AAA", 2021, None, "a1", "first", None, "2021-04-15", None),
     ("AAA", 2021, "PARMAJ", "a1", None, None, "2021-04-01", None),
-    ("LIE", 1955, "PARMAJ", "l1", "first", None, "1955-04-18", None),
-    ("ZER", 2023, "DUPDUP", "z1", "first", None, "2023-05-17", None),
+    ("OVR", 1955, "PARMAJ", "l1", "first", None, "1955-04-18", None),
+    ("PNT", 2023, "DUPDUP", "z1", "first", None, "2023-05-17", None),
     ("ORP", 2020, "SYNSYN", "o1", "first", None, "2020-04-30", None),
 ]
 
 LOCATION_ROWS = [("a1", "AAA", 51.99, 4.99), ("a2", "AAA", 52.01, 5.02), ("a3", "AAA", None, None),
-                 ("a9", "AAA", 55.0, 9.0), ("l1", "LIE", 0.0, 0.0), ("z1", "ZER", 53.279166667, 5.868161111),
+                 ("a9", "AAA", 55.0, 9.0), ("l1", "OVR", 0.0, 0.0), ("z1", "PNT", 53.123456789, 5.765432111),
                  ("o1", "ORP", 50.0, 4.0)]
 
 POP_ROWS = [("AAA", "Alpha Wood", "Netherlands", "NL", 52.0, 5.0, "Team A"),
-            ("LIE", "Override Wood", "Netherlands", "NL", 51.58225, 4.70028, "Team B"),
-            ("ZER", "Point Site", "Netherlands", "NL", 53.279166667, 5.868161111, "Team A"),
+            ("OVR", "Override Wood", "Netherlands", "NL", 50.25, 6.5, "Team B"),
+            ("PNT", "Point Site", "Netherlands", "NL", 53.123456789, 5.765432111, "Team A"),
             ("UNU", "Unused Site", "Norway", "NO", 60.0, 10.0, "Team C")]
 
 SPECIES_ROWS = [("PARMAJ", "Parus major", "Great tit", "1"), ("CYACAE", "Cyanistes caeruleus", "Blue tit", "2"),
@@ -48,7 +48,7 @@ BACKBONE_ROWS = [
     ("Vetus nomen", "Vetus nomen A", "SYNONYM", "EXACT", *_B, "Novidae", "Novus", "Novus nomen", 4, 15, "SPECIES", 90),
 ]
 
-OVERRIDE_ROWS = [("LIE", 51.58148, 51.58474, 4.68757, 4.69770), ("WAR", 52.00952, 52.01781, 5.85353, 5.87227)]
+OVERRIDE_ROWS = [("OVR", 50.245, 50.26, 6.49, 6.515), ("GON", 48.5, 48.625, 7.25, 7.5)]
 
 
 def brood_rows():

@@ -21,9 +21,9 @@ def test_event_table(tables):
         "AAA-2020-CYACAE": (1, None, None, None, 52.0, 5.0, 1400),
         "AAA-2020-PARMAJ": (2, "2020-04-08/2020-05-01", 99, 122, 52.0, 5.0, 1400),
         "AAA-2021-NA": (1, "2021-04-15/2021-04-15", 105, 105, 52.0, 5.0, 1400),
-        "LIE-1955-PARMAJ": (1, "1955-04-18/1955-04-18", 108, 108, 51.58225, 4.70028, 900),
+        "OVR-1955-PARMAJ": (1, "1955-04-18/1955-04-18", 108, 108, 50.25, 6.5, 1200),
         "ORP-2020-SYNSYN": (1, "2020-04-30/2020-04-30", 121, 121, None, None, None),
-        "ZER-2023-DUPDUP": (1, "2023-05-17/2023-05-17", 137, 137, 53.27917, 5.86816, None),
+        "PNT-2023-DUPDUP": (1, "2023-05-17/2023-05-17", 137, 137, 53.12346, 5.76543, None),
     }
     assert len(ev.columns) == 20
 
@@ -36,10 +36,10 @@ def test_occurrence_table(tables):
         "AAA-2020-CYACAE_1": (1, "Cyanistes caeruleus A", "caeruleus", "Blue tit"),
         "AAA-2020-PARMAJ_1": (3, "Parus major A", "major", "Great tit"),
         "AAA-2021-NA_1": (1, None, None, None),
-        "LIE-1955-PARMAJ_1": (1, "Parus major A", "major", "Great tit"),
+        "OVR-1955-PARMAJ_1": (1, "Parus major A", "major", "Great tit"),
         "ORP-2020-SYNSYN_1": (1, None, None, None),
-        "ZER-2023-DUPDUP_1": (1, "Duplus novae-terrae A", "novae", "Twice-listed bird"),
-        "ZER-2023-DUPDUP_2": (1, "Duplus novae-terrae B", "novae", "Twice-listed bird"),
+        "PNT-2023-DUPDUP_1": (1, "Duplus novae-terrae A", "novae", "Twice-listed bird"),
+        "PNT-2023-DUPDUP_2": (1, "Duplus novae-terrae B", "novae", "Twice-listed bird"),
     }
     assert len(occ.columns) == 18
 
@@ -47,13 +47,13 @@ def test_occurrence_table(tables):
 def test_edge_distances(tables):
     d = {r["PopID"]: r for r in spatial.edge_distances(tables.brood, tables.box_location, tables.pop_codes,
                                                        tables.extent_overrides).collect()}
-    assert set(d) == {"AAA", "LIE", "ZER", "ORP"}
+    assert set(d) == {"AAA", "OVR", "PNT", "ORP"}
     aaa = d["AAA"]
     assert (round(aaa["west"], 3), round(aaa["east"], 3), round(aaa["north"], 3), round(aaa["south"], 3)) == (
         685.351, 1370.702, 1113.195, 1113.195)
-    lie = d["LIE"]
-    assert (round(lie["west"], 3), round(lie["east"], 3), round(lie["north"], 3), round(lie["south"], 3)) == (
-        879.187, 178.466, 277.186, 85.716)
+    ovr = d["OVR"]
+    assert (round(ovr["west"], 3), round(ovr["east"], 3), round(ovr["north"], 3), round(ovr["south"], 3)) == (
+        711.82, 1067.73, 1113.195, 556.597)
 
 
 def test_location_audit_flags(tables):
@@ -68,5 +68,5 @@ def test_location_audit_flags(tables):
 def test_archive_side_tables(tables):
     a = map_to_archive(tables)
     sites = {r["PopID"]: r["coordinateUncertaintyInMeters"] for r in a.location_information.collect()}
-    assert sites == {"AAA": 1400, "LIE": 900, "ZER": None, "ORP": None}
+    assert sites == {"AAA": 1400, "OVR": 1200, "PNT": None, "ORP": None}
     assert a.taxon_information.count() == 4

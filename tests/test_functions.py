@@ -30,14 +30,14 @@ def test_squash_name(spark):
 
 
 def test_plain_decimal_text(spark):
-    df = spark.createDataFrame([(4.7,), (-0.12345,), (5.0,), (0.0001,), (None,), (53.279166667,)], "x double")
+    df = spark.createDataFrame([(4.7,), (-0.12345,), (5.0,), (0.0001,), (None,), (53.123456789,)], "x double")
     assert [r[0] for r in df.select(plain_decimal_text(F.col("x"))).collect()] == [
-        "4.7", "-0.12345", "5", "0.0001", None, "53.27917"]
+        "4.7", "-0.12345", "5", "0.0001", None, "53.12346"]
 
 
 def test_round_coordinate_uses_binary_value(spark):
-    df = spark.createDataFrame([(41.186015,), (53.279166667,), (-5.99333,)], "x double")
-    assert [r[0] for r in df.select(round_coordinate(F.col("x"))).collect()] == [41.18601, 53.27917, -5.99333]
+    df = spark.createDataFrame([(41.186015,), (53.123456789,), (-5.99333,)], "x double")
+    assert [r[0] for r in df.select(round_coordinate(F.col("x"))).collect()] == [41.18601, 53.12346, -5.99333]
 
 
 def test_haversine_one_degree(spark):

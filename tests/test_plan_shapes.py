@@ -49,3 +49,12 @@ def test_season_filter_reaches_the_brood_scan(spark, small):
     text = _plan(q.late_submissions(spark, small))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "brood" in line]
     assert scan and "IsNotNull(BreedingSeason)" in scan[0]
+
+
+def test_the_published_tables_never_read_the_feed_again(spark, small):
+    from nestcensus.plans.publish import map_to_archive
+    from nestcensus.sources.tables import read_tables
+
+    archive = map_to_archive(read_tables(spark, small))
+    for df in (archive.event, archive.occurrence, archive.taxon_information, archive.location_information, q.event_core(spark, small)):
+        assert not any(path.endswith("/brood.parquet") for path in df.inputFiles())

@@ -54,14 +54,14 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
 def test_archive_files_and_descriptor(spark, scratch):
     t = fixture_tables(spark)
     pub = publish(t, scratch, "test")
-    rows = archive_io.descriptor_rows(spark, pub.written.descriptor_dir).collect()
+    rows = archive_io.descriptor_rows(spark, pub.written.descriptor).collect()
     ev = sorted((r["index"], r["term"]) for r in rows if r["file"] == "event" and r["role"] == "field")
     oc = sorted((r["index"], r["term"]) for r in rows if r["file"] == "occurrence" and r["role"] == "field")
     assert ev == list(enumerate(EVENT_TERMS))
     assert oc == list(enumerate(OCCURRENCE_TERMS, start=1))
     keys = {(r["file"], r["role"], r["index"]) for r in rows if r["term"] is None}
     assert keys == {("event", "id", 0), ("occurrence", "coreid", 0)}
-    files = archive_io.descriptor_files(spark, pub.written.descriptor_dir).collect()
+    files = archive_io.descriptor_files(spark, pub.written.descriptor).collect()
     listed = {(r["file"], r["location"].rsplit("/", 1)[1]) for r in files}
     written = {("event", f.rsplit("/", 1)[1]) for f in pub.written.event_files} | {
         ("occurrence", f.rsplit("/", 1)[1]) for f in pub.written.occurrence_files}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from nestcensus.operators import archive, broods, events, quality
-from nestcensus.plans.history import BroodStore, EventTable, archive_diff, incremental_archive_refresh
+from nestcensus.plans.history import BatchLog, BroodStore, EventTable, archive_diff, incremental_archive_refresh
 from nestcensus.sources.tables import read_tables
 from nestcensus.streaming import jobs
 
@@ -34,11 +34,19 @@ def test_current_broods_stream_with_restart(spark, tables, scratch):
     _same(jobs.read_current_broods(spark, f"{scratch}/t"), broods.current_broods(tables.brood, jobs.INGEST_COLUMNS))
 
 
-def test_pair_counts_stream_survives_failed_batch(spark, tables, scratch):
+def test_pair_counts_stream_survives_failed_batch(spark, tables, scratch, monkeypatch):
     _deliver(tables.brood, f"{scratch}/src", 5)
-    with pytest.raises(Exception):
-        jobs.stream_breeding_pairs(jobs.brood_stream(spark, f"{scratch}/src", 1), f"{scratch}/t", f"{scratch}/c",
-                                   fail_after_write_in_batch=2)
+    append = BatchLog.append
+
+    def stop_in_third(log, batch_id, rows):
+        if batch_id < 2:
+            return append(log, batch_id, rows)
+        rows.write.parquet(f"{log.data_dir}/batch_id={batch_id}/attempt=interrupted")
+        raise RuntimeError("stopped after writing, before committing")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="before committing"):
+        patch.setattr(BatchLog, "append", stop_in_third)
+        jobs.stream_breeding_pairs(jobs.brood_stream(spark, f"{scratch}/src", 1), f"{scratch}/t", f"{scratch}/c")
     jobs.stream_breeding_pairs(jobs.brood_stream(spark, f"{scratch}/src", 1), f"{scratch}/t", f"{scratch}/c")
     _same(jobs.read_breeding_pairs(spark, f"{scratch}/t"), events.breeding_pairs(tables.brood))
 

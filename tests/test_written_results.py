@@ -23,7 +23,7 @@ def test_every_owner_folder_is_complete(spark, small, scratch):
         owner, rest = path.split("/owner_folder=")[1].split("/", 1)
         folders.setdefault(owner, set()).add(rest)
     assert len(folders) == events.select(F.coalesce("owner", F.lit("none"))).distinct().count()
-    texts = spark.read.text(scratch, pathGlobFilter="*.txt", recursiveFileLookup=True, wholetext=True).withColumn("path", F.input_file_name())
+    texts = spark.read.text(scratch, pathGlobFilter="meta.xml", recursiveFileLookup=True, wholetext=True).withColumn("path", F.input_file_name())
     for row in texts.collect():
         listed = set(re.findall(r"<location>(.*?)</location>", row["value"]))
         owner = unquote(row["path"]).split("/owner_folder=")[1].split("/")[0]
