@@ -19,35 +19,39 @@ MIN_TREND_SEASONS = 5
 
 
 def site_season_summary(brood: DataFrame) -> DataFrame:
-    """Per site and season: broods, first clutches, species with first clutches, boxes used."""
+    """Per site and season: broods, first clutches, species with first clutches, boxes used.
+
+    Broods are counted per box first, so the second step has one row per box and a short
+    list of species, and no row is copied for the distinct counts.
+    """
     cur = current_broods(brood, ["PopID", "BreedingSeason", "Species", "LocationID", "ClutchType_calculated"])
     is_first = F.col("ClutchType_calculated") == FIRST
-    return cur.groupBy("PopID", "BreedingSeason").agg(
-        F.count(F.lit(1)).alias("broods"),
-        F.count_if(F.coalesce(is_first, F.lit(False))).alias("first_clutches"),
-        F.count_distinct(F.when(is_first, F.col("Species"))).alias("species"),
-        F.count_distinct("LocationID").alias("boxes_used"),
-    )
+    per_box = cur.groupBy("PopID", "BreedingSeason", "LocationID").agg(
+        F.count(F.lit(1)).alias("broods"), F.count_if(is_first).alias("first_clutches"),
+        F.array_sort(F.collect_set(F.when(is_first, F.col("Species")))).alias("_species"))
+    return per_box.groupBy("PopID", "BreedingSeason").agg(
+        F.sum("broods").alias("broods"), F.sum("first_clutches").alias("first_clutches"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_species")))).cast("bigint").alias("species"),
+        F.count("LocationID").alias("boxes_used"))
 
 
 def box_occupancy(brood: DataFrame, box_location: DataFrame) -> DataFrame:
     """Share of a site's available boxes that held a current brood, per site and season.
 
-    A box record is available in every season from StartSeason to EndSeason (open
-    records up to the latest brood season). Expanding records to (site, season, box)
-    keeps every shuffle keyed on all three, so a large site is spread over many tasks.
+    A box record is available in every season from StartSeason to EndSeason, or from
+    StartSeason on if it is open. Only the seasons between its site's first and last
+    broods matter, so a record expands to no more than those. Rows of (site, season, box)
+    keep every shuffle keyed on all three, and a large site is spread over many tasks.
     """
     cur = current_broods(brood, ["PopID", "BreedingSeason", "LocationID"]).where(
         F.col("PopID").isNotNull() & F.col("BreedingSeason").isNotNull())
-    last_season = cur.agg(F.max("BreedingSeason")).first()[0]
-    if last_season is None:
-        last_season = 0
-    boxes = box_location.where(F.col("StartSeason").isNotNull()).select(
-        "PopID", "LocationID", "StartSeason", F.coalesce("EndSeason", F.lit(last_season)).alias("_end"))
-    available = (boxes.where(F.col("StartSeason") <= F.col("_end"))
-                 .select("PopID", "LocationID", F.explode(F.sequence("StartSeason", "_end")).alias("BreedingSeason"))
-                 .distinct())
     groups = cur.select("PopID", "BreedingSeason").distinct()
+    span = groups.groupBy("PopID").agg(F.min("BreedingSeason").alias("_first"), F.max("BreedingSeason").alias("_last"))
+    boxes = box_location.where(F.col("StartSeason").isNotNull()).join(span, "PopID").select(
+        "PopID", "LocationID", F.greatest("StartSeason", "_first").alias("_start"), F.least("EndSeason", "_last").alias("_end"))
+    available = (boxes.where(F.col("_start") <= F.col("_end"))
+                 .select("PopID", "LocationID", F.explode(F.sequence("_start", "_end")).alias("BreedingSeason"))
+                 .distinct())
     avail_n = available.join(groups, ["PopID", "BreedingSeason"], "left_semi").groupBy("PopID", "BreedingSeason").agg(
         F.count(F.lit(1)).alias("available"))
     used = cur.select("PopID", "BreedingSeason", "LocationID").where(F.col("LocationID").isNotNull()).distinct()

@@ -3,7 +3,7 @@
 import pytest
 
 from fixture_tables import fixture_tables
-from nestcensus.operators import archive, spatial
+from nestcensus.operators import analytics, archive, events, quality, spatial
 from nestcensus.plans.publish import map_to_archive
 
 
@@ -70,3 +70,46 @@ def test_archive_side_tables(tables):
     sites = {r["PopID"]: r["coordinateUncertaintyInMeters"] for r in a.location_information.collect()}
     assert sites == {"AAA": 1400, "OVR": 1200, "PNT": None, "ORP": None}
     assert a.taxon_information.count() == 4
+
+
+def test_seasons_of_boxes_and_sites(tables):
+    occupancy = {(r["PopID"], r["BreedingSeason"]): (r["occupied"], r["available"], r["occupancy"])
+                 for r in analytics.box_occupancy(tables.brood, tables.box_location).collect()}
+    assert occupancy == {("AAA", 2020): (3, 4, 0.75), ("AAA", 2021): (1, 4, 0.25), ("OVR", 1955): (0, 0, None),
+                         ("PNT", 2023): (1, 1, 1.0), ("ORP", 2020): (1, 1, 1.0)}
+    summary = {(r["PopID"], r["BreedingSeason"]): (r["broods"], r["first_clutches"], r["species"], r["boxes_used"])
+               for r in analytics.site_season_summary(tables.brood).collect()}
+    assert summary == {("AAA", 2020): (5, 4, 2, 3), ("AAA", 2021): (2, 1, 0, 1), ("OVR", 1955): (1, 1, 1, 1),
+                       ("PNT", 2023): (1, 1, 1, 1), ("ORP", 2020): (1, 1, 1, 1)}
+
+
+def test_late_rows_and_their_longest_delay(tables):
+    late = {(r["PopID"], r["BreedingSeason"]): (r["rows"], r["late_rows"], r["max_delay_days"])
+            for r in quality.late_submissions(tables.brood).collect()}
+    assert late == {("AAA", 2020): (5, 5, 734), ("AAA", 2021): (2, 2, 371), ("OVR", 1955): (1, 1, 24478),
+                    ("ORP", 2020): (1, 1, 739)}
+
+
+def test_country_totals(tables):
+    rollup = analytics.pairs_by_country_rollup(events.breeding_pairs(tables.brood), tables.pop_codes).where("level < 2")
+    assert {(r["level"], r["country"]): (r["pairs"], r["events"]) for r in rollup.collect()} == {
+        (0, None): (8, 6), (1, "Netherlands"): (7, 5), (1, None): (1, 1)}
+
+
+def test_override_effect(tables):
+    effect = {r["PopID"]: r for r in spatial.extent_override_effect(
+        tables.brood, tables.box_location, tables.pop_codes, tables.extent_overrides).collect()}
+    assert effect["OVR"]["has_boxes"] and effect["OVR"]["computed_maxLat"] == 0 and effect["OVR"]["uncertainty_with"] == 1200
+    # The only box lies at (0, 0), 50.25 degrees of latitude south of the centre.
+    assert effect["OVR"]["uncertainty_without"] == 5593900
+    assert not effect["GON"]["has_boxes"] and effect["GON"]["uncertainty_with"] is None
+
+
+def test_conflicting_box_records(spark):
+    rows = [("b1", "AAA", 0.0, 0.0), ("b1", "AAA", 0.0, 0.0), ("b1", "BBB", 0.0, 1.0), ("b1", None, None, 1.0),
+            ("b2", "AAA", 5.0, 5.0), ("b2", "AAA", 5.0, 5.0), ("b3", "AAA", 5.0, 5.0), ("b3", "CCC", 5.0, 5.0)]
+    found = {r["LocationID"]: r for r in spatial.box_record_conflicts(
+        spark.createDataFrame(rows, "LocationID string, PopID string, Latitude double, Longitude double")).collect()}
+    assert found.keys() == {"b1", "b3"}
+    assert (found["b1"]["records"], found["b1"]["positions"], found["b1"]["sites"]) == (4, 3, ["AAA", "BBB"])
+    assert round(found["b1"]["max_shift_m"], 2) == 111319.49 and found["b3"]["max_shift_m"] is None
