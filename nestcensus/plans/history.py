@@ -63,9 +63,13 @@ class BatchLog:
         ids = self.committed_ids()
         return max(ids) if ids else None
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch was committed."""
+        return not self.commits().where(F.col("batch_id") == batch_id).isEmpty()
+
     def append(self, batch_id: int, rows: DataFrame) -> bool:
         """Write and commit one batch; False (and no write) if it was already committed."""
-        if batch_id in self.committed_ids():
+        if self.has(batch_id):
             return False
         attempt = "a" + uuid.uuid4().hex
         rows.write.mode("errorifexists").parquet(f"{self.data_dir}/batch_id={batch_id}/attempt={attempt}")
@@ -166,7 +170,7 @@ class EventTable:
 
     def publish_initial(self, table: DataFrame) -> None:
         """Publish batch 0: the full event table of the initial broods."""
-        if 0 in self.events.committed_ids():
+        if self.events.has(0):
             return
         self.broods.initialise(table)
         broods = self.broods.table(0)
