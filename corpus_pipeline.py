@@ -34,7 +34,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit(""))
     left = remove_repeats(docs).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).select(
-        "doc_id", F.when(F.size("spans") > 0, whole).alias("_text"))
+        "doc_id", F.when(F.size("spans") > 0, whole).alias("_text")).dropDuplicates(["doc_id"])
     return docs.join(left, "doc_id").withColumn("text", F.coalesce("_text", "text")).withColumn(
         "n_chars", F.when(F.col("_text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
@@ -48,7 +48,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with the rate at which each should be drawn."""
     rates = mix_to_targets(docs, label_domains(table(spark, sf_dir, "labels")))
-    return docs.join(rates.select("doc_id", "tokens", "posterior", "rate"), "doc_id")
+    return docs.join(rates.select("doc_id", "tokens", "posterior", "rate").dropDuplicates(["doc_id"]), "doc_id")
 
 
 STAGES = [

@@ -103,13 +103,17 @@ def _cut(ids: np.ndarray, offset: int, data: np.ndarray, ends: np.ndarray, windo
     return blocks, begin
 
 
-def _merge_equal(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order with equal blocks together, earliest first, and whether each repeats the one that leads its group."""
+def _merge_equal(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order with equal blocks together, earliest first; whether each leads its group or repeats the leader elsewhere.
+
+    Blocks at their leader's own place, from a row that came twice, do neither.
+    """
     order = np.lexsort((blocks["start"], blocks["doc"], blocks["content"], blocks["marker"]))
     b = blocks[order]
     lead = np.ones(len(b), bool)
     lead[1:] = (b["content"][1:] != b["content"][:-1]) | (b["marker"][1:] != b["marker"][:-1])
-    return order, ~lead
+    first = b[np.maximum.accumulate(np.where(lead, np.arange(len(b)), 0))]
+    return order, lead, (b["doc"] != first["doc"]) | (b["start"] != first["start"])
 
 
 def _gather(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -119,7 +123,8 @@ def _gather(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 def _deal(blocks: np.ndarray, begin: np.ndarray, data: np.ndarray, buckets: int, window: int) -> pa.RecordBatch:
     """One compressed parcel per bucket: blocks to compare with their bytes, and known repeats without."""
-    order, repeat = _merge_equal(blocks)
+    order, lead, moved = _merge_equal(blocks)
+    order, repeat = order[lead | moved], moved[lead | moved]
     blocks, begin = blocks[order], begin[order]
     bucket = (blocks["marker"] >> np.uint64(16)) % np.uint64(buckets)
     order = np.lexsort((repeat, bucket))
@@ -184,12 +189,10 @@ def _bucket_repeats(parcels: list[bytes], window: int) -> Iterator[pa.RecordBatc
     blocks, data = np.concatenate(leads), np.concatenate(texts)
     lengths = blocks["windows"].astype(np.int64) + window - 1
     begin = np.cumsum(lengths) - lengths
-    order, repeat = _merge_equal(blocks)
+    order, lead, moved = _merge_equal(blocks)
     blocks, begin = blocks[order], begin[order]
-    lead = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(blocks))))
-    moved = repeat & ((blocks["doc"] != blocks["doc"][lead]) | (blocks["start"] != blocks["start"][lead]))
     yield _ranges(blocks["doc"][moved], blocks["start"][moved], blocks["windows"][moved], window)
-    blocks, begin = blocks[~repeat], begin[~repeat]
+    blocks, begin = blocks[lead], begin[lead]
     near = np.zeros(len(blocks) + 1, bool)
     near[1:-1] = blocks["marker"][1:] == blocks["marker"][:-1]
     shared = near[1:] | near[:-1]

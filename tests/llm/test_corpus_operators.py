@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nestcensus.llm import (
     decontamination, language_model, licenses, mixing, quality_rules, repeated_passages, simhash, url_filter, warc)
 
@@ -58,8 +59,16 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, texts):
 def test_repeated_rows_of_one_document_lose_nothing(spark):
     text = " ".join(map(str, range(200)))
     twice = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
-    assert sorted((r["doc_id"], len(r["kept"])) for r in repeated_passages.remove_repeats(twice).collect()) == [
-        (1, len(text)), (1, len(text)), (2, 0)]
+    for rows in (twice, twice.coalesce(1)):
+        assert sorted((r["doc_id"], len(r["kept"])) for r in repeated_passages.remove_repeats(rows).collect()) == [
+            (1, len(text)), (1, len(text)), (2, 0)]
+
+
+def test_pipeline_stages_keep_the_number_of_repeated_rows(spark, medium):
+    text = " ".join(map(str, range(200)))
+    twice = spark.createDataFrame([(1, text, len(text))] * 2 + [(2, text + " end", len(text) + 4)], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.remove_repeated_passages, corpus_pipeline.mix_sources):
+        assert sorted(r["doc_id"] for r in stage(spark, twice.coalesce(1), medium).collect()) == [1, 1, 2]
 
 
 def test_long_texts_are_cut_without_losing_matches(spark):
