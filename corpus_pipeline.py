@@ -40,9 +40,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
+    """Documents without any passage of a benchmark item, exact or with a word changed, dropped or inserted."""
     found = decontaminate(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit = 0").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(found.where("n_hit = 0 AND size(near_items) = 0").select("doc_id"), "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

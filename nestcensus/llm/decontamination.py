@@ -2,10 +2,13 @@
 
 The index holds a posting (term, document, position) for every document word that also
 occurs in the benchmark; other words cannot be part of a match. Benchmark texts are cut
-into windows of ten words. For each window the postings of its rarest term give the
-places where the window could start; the offset-adjusted postings of the other terms are
-intersected with those starts. All terms in place is an exact match; most of them within
-``slack`` words of their place is a proximity match. Only DataFrame functions are used.
+into windows of ten words. If k of a window's words may be missing, the places of its k + 1
+rarest terms give the places where it could start, so no single changed word hides a match.
+Places without enough of the window's words around them are dropped before anything is
+shuffled; at the others, the offset-adjusted postings of all terms are intersected. All terms
+in place is an exact match; most of them within ``slack`` words of their place is a proximity
+match, such as a passage with a word changed, dropped or inserted. Only DataFrame functions
+are used.
 
 Defined cases: null or empty text has no words and matches nothing. An item with fewer
 than ten words is one window. Equal items each count. Extra columns are ignored.
@@ -13,7 +16,7 @@ than ten words is one window. Equal items each count. Extra columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestcensus.llm.common import small_side, stored, table
@@ -22,6 +25,8 @@ from nestcensus.llm.common import small_side, stored, table
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW = 10
+#: How far words may be from their place in a proximity match, and the share of a window's words it needs.
+SLACK, LEAST_SHARE = 1, 0.9
 
 #: Posted once after each document's last word; its position is the document's length.
 END_TERM = -1
@@ -50,7 +55,8 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.join(small_side(terms), "word").select("term", "doc_id", "position")
 
 
-def find_matches(windows: DataFrame, postings: DataFrame, slack: int = 0, least_share: float = 1.0) -> DataFrame:
+def find_matches(docs: DataFrame, windows: DataFrame, postings: DataFrame, slack: int = SLACK,
+                 least_share: float = LEAST_SHARE) -> DataFrame:
     """Places where a window occurs: ``window, doc_id, start, in_place, near``.
 
     ``near`` counts the window's words found within ``slack`` words of their place, and
@@ -58,12 +64,21 @@ def find_matches(windows: DataFrame, postings: DataFrame, slack: int = 0, least_
     """
     frequency = postings.where(F.col("term") != END_TERM).groupBy("term").agg(F.count("*").alias("n"))
     counted = windows.join(small_side(stored(frequency, "term_frequency")), "term", "left")
-    rarest = counted.groupBy("window", "width").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("r")).select(
-        "window", "width", F.col("r.offset").alias("offset"), F.col("r.term").alias("term"))
-    probes = small_side(stored(rarest, "rarest_terms"))
-    starts = stored(postings.join(probes, "term").select(
-        "window", "width", "doc_id", (F.col("position") - F.col("offset")).alias("start")), "match_starts")
+    may_miss = F.col("width") - F.ceil(F.col("width") * least_share)
+    same = Window.partitionBy("window")
+    rarest = counted.select(
+        "window", "width", "offset", "word", F.collect_set("word").over(same).alias("held"),
+        F.row_number().over(same.orderBy(F.coalesce("n", F.lit(0)), "offset")).alias("rank")).where(F.col("rank") <= may_miss + 1)
+    probes = stored(rarest.withColumn("needed", F.size("held") - may_miss).drop("rank"), "rarest_terms")
+    reach = (probes.agg(F.max("width")).first()[0] or 1) - 1 + 2 * slack
+    placed = docs.select("doc_id", words_of(F.col("text")).alias("words")).select(
+        "doc_id", "words", F.posexplode("words").alias("position", "word"))
+    around = placed.join(small_side(stored(probes.select("word").distinct(), "probed_words"), 2_000_000), "word").select(
+        "doc_id", "position", "word", F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, 2 * reach + 1).alias("around"))
+    first = F.col("position") - F.col("offset")
+    starts = stored(around.join(small_side(probes), "word").where(
+        F.size(F.array_intersect("held", "around")) >= F.col("needed")).select(
+        "window", "width", "doc_id", F.explode(F.sequence(first - slack, first + slack)).alias("start")).distinct(), "match_starts")
     listed = small_side(stored(starts.select("doc_id").distinct(), "match_documents"))
     nearby = postings.join(listed, "doc_id", "left_semi")
     wanted = starts.join(small_side(windows.select("window", "offset", "term")), "window").select(
@@ -76,19 +91,18 @@ def find_matches(windows: DataFrame, postings: DataFrame, slack: int = 0, least_
         F.col("near") >= F.ceil(F.col("width") * least_share))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = 0,
-                  least_share: float = 1.0) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK,
+                  least_share: float = LEAST_SHARE) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` words inside matches, the matched ``items`` and ``near_items``.
 
-    ``n_hit`` and ``items`` come from exact matches. With ``slack`` above zero, items that
-    match only nearly are listed in ``near_items``.
+    ``n_hit`` and ``items`` come from exact matches. Items that match only nearly are listed in ``near_items``.
     """
     cut = stored(benchmark_windows(benchmark, window), "benchmark_windows")
     words = cut.select("word").distinct().select("word", F.xxhash64("word").alias("term"))
     end = docs.sparkSession.createDataFrame([("", END_TERM)], "word string, term long")
     postings = stored(positional_index(docs, stored(words.unionByName(end), "benchmark_terms")), "postings")
     windows = cut.withColumn("term", F.xxhash64("word"))
-    matches = stored(find_matches(windows, postings, slack, least_share), "matches")
+    matches = stored(find_matches(docs, windows, postings, slack, least_share), "matches")
     exact = matches.where(F.col("in_place") == F.col("width"))
     hit = exact.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("p")) \
         .distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
@@ -109,4 +123,5 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     ids = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(ids, 256).alias("items_sha256"), F.sort_array("near_items").alias("near_items"),
+                        ((F.col("n_hit") > 0) | (F.size("near_items") > 0)).alias("contaminated"))

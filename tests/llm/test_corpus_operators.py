@@ -133,6 +133,35 @@ def test_proximity_matches_allow_an_inserted_word(spark):
     assert by_id(found, "items", "near_items") == {1: ([7], []), 2: ([], [7]), 3: ([], [])}
 
 
+def test_passages_with_one_word_edited_are_found(spark, scratch):
+    words = [f"term{k}" for k in range(30)]
+    edits = [words]
+    for k in range(30):
+        edits += [words[:k] + ["other"] + words[k + 1:], words[:k] + words[k + 1:], words[:k] + ["other"] + words[k:]]
+    edits = [e[a:a + 10] for e in edits for a in (0, 10, 20)] + [words[:4] + ["x", "y"] + words[6:10]]
+    rows = [(i, " ".join(["before", *e, "after"])) for i, e in enumerate(edits)] + [(900, "term1 term5"), (901, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    # The last item's only rare word occurs in no document.
+    items = [(1, " ".join(words)), (2, " ".join([*words[:9], "unknown"]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    expected = {}
+    for i, text in rows:
+        held, found = (text or "").split(), set()
+        for item, wanted in items:
+            wanted = wanted.split()
+            for k in range(len(wanted) - 9):
+                for at in range(-1, len(held) + 1):
+                    near = sum(w in held[max(at + j - 1, 0):max(at + j + 2, 0)] for j, w in enumerate(wanted[k:k + 10]))
+                    found |= {item} if near >= 9 else set()
+        exact = {item for item, wanted in items if any(" ".join(wanted.split()[k:k + 10]) in (text or "") for k in range(len(wanted.split()) - 9))}
+        expected[i] = (sorted(found - exact), bool(found))
+    found = by_id(decontamination.benchmark_decontamination(spark, scratch), "near_items", "contaminated")
+    assert found == expected and sum(near != [] for near, _ in expected.values()) > 20
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.remove_contaminated(spark, docs, scratch).collect()}
+    assert kept == {i for i, (_, bad) in expected.items() if not bad}
+
+
 def test_quality_counts_match_a_scan(docs, texts):
     expected = {}
     for i, text in texts.items():
