@@ -31,7 +31,7 @@ FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DIFFERENT, MOST_CAPITALS = 200, 50, 3
 SYMBOLS = b"#$%&*|"
 SHARD_BYTES = 1 << 24
-DOCUMENT = "shard long, doc_id long, part string, digest string, code_points long, capitals long, has_symbol boolean"
+FACTS = "doc_id long, part string, digest string, code_points long, capitals long, has_symbol boolean"
 
 
 def _count_bytes(texts: pa.Array, wanted: bytes) -> np.ndarray:
@@ -39,11 +39,17 @@ def _count_bytes(texts: pa.Array, wanted: bytes) -> np.ndarray:
     data, ends = text_buffer(texts)
     listed = np.zeros(256, bool)
     listed[list(wanted)] = True
-    return np.diff(np.concatenate([[0], np.cumsum(listed[data])])[ends])
+    return np.diff(np.searchsorted(np.flatnonzero(listed[data]), ends))
+
+
+def _rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary cell per document with its part of ``values``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [
+        None, pa.py_buffer(ends.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
 def _shard(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Compressed sparse rows of some texts: ``columns`` and ``counts`` per text, and the words the columns stand for."""
+    """Compressed sparse rows of some texts: the ``columns`` and ``counts`` of each, and the words the columns stand for."""
     # Only ASCII white space separates words.
     words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     coded = words.flatten().dictionary_encode()
@@ -52,9 +58,8 @@ def _shard(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     width = max(len(coded.dictionary), 1)
     empty = pc.index(coded.dictionary, pa.scalar("", pa.large_string())).as_py()
     cell, count = np.unique((row * width + column)[column != empty], return_counts=True)
-    rows = pa.array(np.searchsorted(cell, np.arange(len(texts) + 1) * width), pa.int32())
-    return (pa.ListArray.from_arrays(rows, pa.array(cell % width, pa.int32())),
-            pa.ListArray.from_arrays(rows, pa.array(count, pa.int32())), coded.dictionary)
+    ends = np.searchsorted(cell, np.arange(len(texts) + 1) * width)
+    return _rows((cell % width).astype(np.int32), ends), _rows(count.astype(np.int32), ends), coded.dictionary
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +70,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_bytes(batch, "text", SHARD_BYTES):
             texts = part.column("text")
             columns, counts, words = _shard(texts)
-            listed = pa.array([words.to_pylist()] + [None] * (len(part) - 1), pa.list_(pa.string()))
+            listed = pa.ListArray.from_arrays(pa.array([0] + [len(words)] * len(part), pa.int32()), words.cast(pa.string()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(part), shard)), part.column("doc_id"), part.column("part"), part.column("digest"),
                  pc.utf8_length(texts).cast(pa.int64()), pa.array(_count_bytes(texts, capitals)),
@@ -74,36 +79,37 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard += 1
 
 
-def _renumber(rows: pa.Table, codes: pa.Table) -> pa.Table:
-    """One shard with its columns renumbered by the global dictionary."""
+def _totals(rows: pa.Table, codes: pa.Table) -> pa.Table:
+    """One shard with global columns, summed: each document's number of words and of different words."""
     numbers = np.zeros(codes.num_rows, np.int64)
     numbers[codes.column("column").to_numpy()] = codes.column("number").to_numpy()
-    columns = rows.column("columns").combine_chunks()
-    renumbered = pa.ListArray.from_arrays(columns.offsets, pa.array(numbers[columns.values.to_numpy()]))
-    return rows.set_column(rows.column_names.index("columns"), "columns", renumbered)
+    words, different = [], []
+    for columns, counts in zip(rows.column("columns").to_pylist(), rows.column("counts").to_pylist()):
+        words.append(int(np.frombuffer(counts, np.int32).sum(dtype=np.int64)))
+        different.append(len(np.unique(numbers[np.frombuffer(columns, np.int32)])))
+    return rows.drop(["shard", "columns", "counts"]).append_column("words", pa.array(words, pa.int64())).append_column(
+        "different", pa.array(different, pa.int64()))
 
 
-def document_term_matrix(docs: DataFrame) -> DataFrame:
-    """The matrix in shards: per document its facts, the global ``columns`` of its words and their ``counts``.
+def word_totals(docs: DataFrame) -> DataFrame:
+    """Per document: ``words`` and ``different``, the row sum and the nonzero entries of its matrix row, beside its other facts.
 
     ``docs`` holds ``doc_id, part, digest, text``.
     """
-    local = stored(docs.mapInArrow(_encode, f"{DOCUMENT}, columns array<int>, counts array<int>, words array<string>"), "term_shards")
-    used = local.where(F.col("words").isNotNull()).select("shard", F.posexplode("words").alias("column", "word"))
+    local = stored(docs.mapInArrow(_encode, f"shard long, {FACTS}, columns binary, counts binary, words array<string>"), "term_shards")
+    used = local.select("shard", F.posexplode("words").alias("column", "word"))
     numbered = stored(used.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "term_numbers")
     codes = used.join(numbered, "word").select(F.col("shard").alias("_shard"), "column", "number")
     return local.drop("words").groupBy("shard").cogroup(codes.groupBy("_shard")).applyInArrow(
-        _renumber, f"{DOCUMENT}, columns array<long>, counts array<int>")
+        _totals, f"{FACTS}, words long, different long")
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
     """``doc_id, part, failed``: the letters of the filters that each document fails, in order."""
     text = F.coalesce("text", F.lit(""))
-    matrix = document_term_matrix(docs.select(
-        F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"), text.alias("text")))
-    words = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
-    rows = stored(matrix.select("doc_id", "part", "digest", "code_points", "capitals", "has_symbol",
-                                words.alias("words"), F.size("columns").alias("different")), "document_facts")
+    rows = stored(word_totals(docs.select(
+        F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
+        text.alias("text"))), "document_facts")
     copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     fails = {"A": F.col("words") < LEAST_WORDS, "B": 100 * F.col("different") < LEAST_DIFFERENT * F.col("words"),
              "C": 100 * F.col("capitals") > MOST_CAPITALS * F.col("code_points"), "D": F.col("has_symbol"),
