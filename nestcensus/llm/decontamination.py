@@ -11,7 +11,8 @@ match, such as a passage with a word changed, dropped or inserted. Only DataFram
 are used.
 
 Defined cases: null or empty text has no words and matches nothing. An item with fewer
-than ten words is one window. Equal items each count. Extra columns are ignored.
+than ten words is one window. Equal items each count. Repeated rows of a document get the same
+result each. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -55,12 +56,12 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.join(small_side(terms), "word").select("term", "doc_id", "position")
 
 
-def find_matches(docs: DataFrame, windows: DataFrame, postings: DataFrame, slack: int = SLACK,
-                 least_share: float = LEAST_SHARE) -> DataFrame:
-    """Places where a window occurs: ``window, doc_id, start, in_place, near``.
+def candidate_places(docs: DataFrame, windows: DataFrame, postings: DataFrame, slack: int = SLACK,
+                     least_share: float = LEAST_SHARE) -> DataFrame:
+    """Places where a window may occur: ``window, width, doc_id, start``, each once.
 
-    ``near`` counts the window's words found within ``slack`` words of their place, and
-    ``in_place`` those exactly there. Rows reach ``least_share`` of the width in ``near``.
+    They follow from the window's rarest terms, one more than may be missing, and have
+    enough of its words around them.
     """
     frequency = postings.where(F.col("term") != END_TERM).groupBy("term").agg(F.count("*").alias("n"))
     counted = windows.join(small_side(stored(frequency, "term_frequency")), "term", "left")
@@ -75,47 +76,49 @@ def find_matches(docs: DataFrame, windows: DataFrame, postings: DataFrame, slack
         "doc_id", "words", F.posexplode("words").alias("position", "word"))
     around = placed.join(small_side(stored(probes.select("word").distinct(), "probed_words"), 2_000_000), "word").select(
         "doc_id", "position", "word", F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, 2 * reach + 1).alias("around"))
-    first = F.col("position") - F.col("offset")
-    starts = stored(around.join(small_side(probes), "word").where(
-        F.size(F.array_intersect("held", "around")) >= F.col("needed")).select(
-        "window", "width", "doc_id", F.explode(F.sequence(first - slack, first + slack)).alias("start")).distinct(), "match_starts")
-    listed = small_side(stored(starts.select("doc_id").distinct(), "match_documents"))
-    nearby = postings.join(listed, "doc_id", "left_semi")
-    wanted = starts.join(small_side(windows.select("window", "offset", "term")), "window").select(
-        "window", "width", "doc_id", "start", "offset", "term",
-        F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("shift")).withColumn(
-        "position", F.col("start") + F.col("offset") + F.col("shift"))
-    found = wanted.join(nearby, ["doc_id", "position", "term"])
-    return found.groupBy("window", "width", "doc_id", "start").agg(
-        F.count_if(F.col("shift") == 0).alias("in_place"), F.count_distinct("offset").alias("near")).where(
-        F.col("near") >= F.ceil(F.col("width") * least_share))
+    return around.join(small_side(probes), "word").where(F.size(F.array_intersect("held", "around")) >= F.col("needed")).select(
+        "window", "width", "doc_id", (F.col("position") - F.col("offset")).alias("start")).distinct()
+
+
+def words_in_place(places: DataFrame, windows: DataFrame, postings: DataFrame, slack: int = 0) -> DataFrame:
+    """``window, width, doc_id, start, found``: how many of the window's words stand within ``slack`` words of their place."""
+    wanted = places.join(small_side(windows.select("window", "offset", "term")), "window").withColumn(
+        "position", F.explode(F.sequence(F.col("start") + F.col("offset") - slack, F.col("start") + F.col("offset") + slack)))
+    return wanted.join(postings, ["doc_id", "position", "term"]).groupBy("window", "width", "doc_id", "start").agg(
+        F.count_distinct("offset").alias("found"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slack: int = SLACK,
                   least_share: float = LEAST_SHARE) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` words inside matches, the matched ``items`` and ``near_items``.
 
-    ``n_hit`` and ``items`` come from exact matches. Items that match only nearly are listed in ``near_items``.
+    ``n_hit`` and ``items`` come from exact matches. Items that match only nearly are listed in
+    ``near_items``; they are searched only where the document holds no exact match of theirs.
     """
     cut = stored(benchmark_windows(benchmark, window), "benchmark_windows")
     words = cut.select("word").distinct().select("word", F.xxhash64("word").alias("term"))
     end = docs.sparkSession.createDataFrame([("", END_TERM)], "word string, term long")
     postings = stored(positional_index(docs, stored(words.unionByName(end), "benchmark_terms")), "postings")
     windows = cut.withColumn("term", F.xxhash64("word"))
-    matches = stored(find_matches(docs, windows, postings, slack, least_share), "matches")
-    exact = matches.where(F.col("in_place") == F.col("width"))
+    owners = small_side(windows.where(F.col("offset") == 0).select("window", F.explode("items").alias("item_id")))
+    places = stored(candidate_places(docs, windows, postings, slack, least_share), "candidate_places")
+    listed = small_side(stored(places.select("doc_id").distinct(), "candidate_documents"))
+    nearby = postings.join(listed, "doc_id", "left_semi")
+    exact = stored(words_in_place(places, windows, nearby).where(F.col("found") == F.col("width")), "exact_matches")
     hit = exact.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("p")) \
         .distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    owners = windows.where(F.col("offset") == 0).select("window", F.explode("items").alias("item_id"))
-    items = matches.join(small_side(owners), "window").groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("in_place") == F.col("width"), F.col("item_id"))).alias("items"),
-        F.collect_set("item_id").alias("_all"))
+    matched = stored(exact.join(owners, "window").select("doc_id", "item_id").distinct(), "matched_items")
+    others = places.join(owners, "window").join(matched, ["doc_id", "item_id"], "left_anti").select(
+        "window", "width", "doc_id", F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)).alias("start")).distinct()
+    near = words_in_place(others, windows, nearby, slack).where(F.col("found") >= F.ceil(F.col("width") * least_share))
+    near = near.join(owners, "window").select("doc_id", "item_id").distinct().join(matched, ["doc_id", "item_id"], "left_anti")
     lengths = postings.where(F.col("term") == END_TERM).select("doc_id", F.col("position").cast("long").alias("n_words"))
-    found = hit.join(items, "doc_id", "full")
+    found = hit.join(matched.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "doc_id", "full").join(
+        near.groupBy("doc_id").agg(F.collect_set("item_id").alias("near_items")), "doc_id", "full")
+    none = F.array().cast("array<bigint>")
     return lengths.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<bigint>")).alias("items"),
-        F.coalesce(F.array_except("_all", "items"), F.array().cast("array<bigint>")).alias("near_items"))
+        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,5 +126,5 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     ids = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(ids, 256).alias("items_sha256"), F.sort_array("near_items").alias("near_items"),
-                        ((F.col("n_hit") > 0) | (F.size("near_items") > 0)).alias("contaminated"))
+                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.sort_array("near_items").alias("near_items"))

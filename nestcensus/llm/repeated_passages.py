@@ -22,6 +22,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nestcensus.llm.common import slices_by_bytes, stored, table, text_buffer
 from nestcensus.llm.suffix_array import share_prefix, sorted_suffixes
@@ -230,11 +231,18 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, buckets: int | None =
     return parcels.groupBy("bucket").applyInArrow(compare, "doc_id long, start long, stop long")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, buckets: int | None = None) -> DataFrame:
-    """Per document: ``n_bytes``, the removed ``spans`` (start, stop; disjoint) and the ``kept`` bytes."""
+def remove_repeats(docs: DataFrame, window: int = WINDOW, buckets: int | None = None, carried: str | None = None) -> DataFrame:
+    """Per document: ``n_bytes``, the removed ``spans`` (start, stop; disjoint) and the ``kept`` bytes.
+
+    One more column, ``carried``, may be returned unchanged, which spares a join of the whole texts.
+    """
     found = repeated_ranges(docs, window, buckets).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    marked = docs.select(F.col("doc_id").cast("long"), "text").join(stored(found, "repeated_ranges"), "doc_id", "left")
+    extra = [carried] if carried else []
+    marked = docs.select(F.col("doc_id").cast("long"), "text", *extra).join(stored(found, "repeated_ranges"), "doc_id", "left")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    for name in extra:
+        schema = schema.add(docs.schema[name])
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,10 +261,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, buckets: int | None =
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "spans", "kept"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary()),
+                 *map(batch.column, extra)], schema.names)
 
-    return marked.mapInArrow(drop, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    return marked.mapInArrow(drop, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,15 @@ def test_pipeline_stages_keep_the_number_of_repeated_rows(spark, medium):
     twice = spark.createDataFrame([(1, text, len(text))] * 2 + [(2, text + " end", len(text) + 4)], "doc_id long, text string, n_chars long")
     for stage in (corpus_pipeline.remove_repeated_passages, corpus_pipeline.mix_sources):
         assert sorted(r["doc_id"] for r in stage(spark, twice.coalesce(1), medium).collect()) == [1, 1, 2]
+    # Columns that the stages make themselves may be there or lack.
+    other = twice.drop("n_chars").withColumn("rate", F.lit("x")).withColumn("tokens", F.lit(None).cast("int"))
+    assert corpus_pipeline.remove_repeated_passages(spark, other, medium).columns == other.columns
+    assert corpus_pipeline.mix_sources(spark, other, medium).schema["rate"].dataType.simpleString() == "double"
+
+
+def test_documents_without_text_stay_without(spark, medium):
+    rows = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "ab", 2)], "doc_id long, text string, n_chars long")
+    assert {tuple(r) for r in corpus_pipeline.remove_repeated_passages(spark, rows, medium).collect()} == {(1, None, 0), (2, "", 0), (3, "ab", 2)}
 
 
 def test_long_texts_are_cut_without_losing_matches(spark):
@@ -154,12 +163,19 @@ def test_passages_with_one_word_edited_are_found(spark, scratch):
                     near = sum(w in held[max(at + j - 1, 0):max(at + j + 2, 0)] for j, w in enumerate(wanted[k:k + 10]))
                     found |= {item} if near >= 9 else set()
         exact = {item for item, wanted in items if any(" ".join(wanted.split()[k:k + 10]) in (text or "") for k in range(len(wanted.split()) - 9))}
-        expected[i] = (sorted(found - exact), bool(found))
+        expected[i] = (sorted(found - exact), bool(exact))
     found = by_id(decontamination.benchmark_decontamination(spark, scratch), "near_items", "contaminated")
     assert found == expected and sum(near != [] for near, _ in expected.values()) > 20
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.remove_contaminated(spark, docs, scratch).collect()}
-    assert kept == {i for i, (_, bad) in expected.items() if not bad}
+    assert kept == {i for i, (near, exact) in expected.items() if not near and not exact}
+
+
+def test_repeated_rows_of_a_document_are_both_contaminated(spark):
+    passage = " ".join(f"term{k}" for k in range(12))
+    rows = spark.createDataFrame([(1, "a " + passage)] * 2 + [(2, passage[:-6] + "other")], "doc_id long, text string")
+    found = decontamination.decontaminate(rows, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_hit"], r["items"]) for r in found) == [(1, 12, [7]), (1, 12, [7]), (2, 11, [7])]
 
 
 def test_quality_counts_match_a_scan(docs, texts):
