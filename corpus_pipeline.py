@@ -32,11 +32,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A character cut in half by a passage's edge is dropped whole.
     """
+    others = [c for c in docs.columns if c != "text"]
+    left = remove_repeats(docs.select("doc_id", "text", F.struct(*others, F.col("text").isNull().alias("_no_text")).alias("_row")), carried="_row").where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit(""))
-    left = remove_repeats(docs).where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0)).select(
-        "doc_id", F.when(F.size("spans") > 0, whole).alias("_text")).dropDuplicates(["doc_id"])
-    return docs.join(left, "doc_id").withColumn("text", F.coalesce("_text", "text")).withColumn(
-        "n_chars", F.when(F.col("_text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    text = F.when(F.size("spans") > 0, whole).when(~F.col("_row._no_text"), F.col("kept").cast("string"))
+    kept = left.select("_row.*", text.alias("text"),
+                       (F.size("spans") > 0).alias("_cut"))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +52,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with the rate at which each should be drawn."""
     rates = mix_to_targets(docs, label_domains(table(spark, sf_dir, "labels")))
-    return docs.join(rates.select("doc_id", "tokens", "posterior", "rate").dropDuplicates(["doc_id"]), "doc_id")
+    added = ["tokens", "posterior", "rate"]
+    return docs.drop(*added).join(rates.select("doc_id", *added).dropDuplicates(["doc_id"]), "doc_id")
 
 
 STAGES = [
