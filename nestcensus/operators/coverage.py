@@ -27,9 +27,9 @@ def temporal_coverage(event_info: DataFrame) -> DataFrame:
     return event_info.agg(F.min("minLD").alias("beginDate"), F.max("maxLD").alias("endDate"))
 
 
-def taxonomic_coverage(taxa: DataFrame) -> DataFrame:
-    """One classification record per matched taxon (a table with the backbone ``species``)."""
-    return taxa.select(F.lit(TAXON_RANK_NAME).alias("taxonRankName"), F.col("species").alias("taxonRankValue"),
+def taxonomic_coverage(taxa: DataFrame, *keys: str) -> DataFrame:
+    """One classification record per matched taxon (a table with the backbone ``species``), after the given ``keys``."""
+    return taxa.select(*keys, F.lit(TAXON_RANK_NAME).alias("taxonRankName"), F.col("species").alias("taxonRankValue"),
                        F.col("vernacularName").alias("commonName"), F.col("specieskey").alias("taxonId"),
                        F.lit(GBIF_PROVIDER).alias("provider"), "scientificName")
 
@@ -49,10 +49,19 @@ def xml_text(c: Column) -> Column:
     return out
 
 
-def _element(name: str, value: Column) -> Column:
+def xml_element(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"<{name}>"), xml_text(value), F.lit(f"</{name}>"))).otherwise(F.lit(""))
 
 
+def classification_xml() -> Column:
+    """The element of a row of ``taxonomic_coverage``, named ``xml``."""
+    key = F.concat(F.lit('<taxonId provider="'), xml_text(F.col("provider")), F.lit('">'), F.col("taxonId").cast("string"), F.lit("</taxonId>"))
+    return F.concat(
+        F.lit("<taxonomicClassification>"), xml_element("taxonRankName", F.col("taxonRankName")),
+        xml_element("taxonRankValue", F.col("taxonRankValue")), xml_element("commonName", F.col("commonName")),
+        F.coalesce(key, F.lit("")), F.lit("</taxonomicClassification>")).alias("xml")
+
+
 def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``<coverage>`` element as text, with geographic, temporal and taxonomic parts.
 
@@ -60,36 +69,29 @@ def coverage_xml(bounds_texts: DataFrame, temporal: DataFrame, taxa: DataFrame,
     aggregates, one element per matched taxon or site. Each input is a one-row (or lookup-sized) table, so the joins below
     are on a constant key between single rows.
     """
-    taxon_xml = F.concat(
-        F.lit("<taxonomicClassification>"), _element("taxonRankName", F.col("taxonRankName")),
-        _element("taxonRankValue", F.col("taxonRankValue")), _element("commonName", F.col("commonName")),
-        F.when(F.col("taxonId").isNotNull(), F.concat(F.lit('<taxonId provider="'), xml_text(F.col("provider")),
-                                                    F.lit('">'), F.col("taxonId").cast("string"), F.lit("</taxonId>"))
-               ).otherwise(F.lit("")),
-        F.lit("</taxonomicClassification>"))
     # The document needs a rank value for every taxon; a match without a species-level
     # name is listed under its matched canonical name.
     named = taxa.withColumn("species", F.coalesce(F.col("species"), F.col("canonicalname")))
     tx = taxonomic_coverage(named).select(F.struct(
         F.coalesce("taxonRankValue", F.lit("")).alias("k"), F.coalesce(F.col("taxonId"), F.lit(0)).alias("k2"),
-        taxon_xml.alias("x")).alias("t")).agg(
+        classification_xml().alias("x")).alias("t")).agg(
         F.concat_ws("", F.transform(F.sort_array(F.collect_list("t")), lambda s: s["x"])).alias("_taxa"),
         F.count(F.lit(1)).alias("taxon_count"))
     places = sites.agg(F.concat_ws(", ", F.sort_array(F.collect_set("verbatimLocality"))).alias("_sites"))
     one = F.lit(1)
     geo = F.concat(
-        F.lit("<geographicCoverage>"), _element("geographicDescription", F.concat(F.lit("Study sites: "), F.col("_sites"))),
+        F.lit("<geographicCoverage>"), xml_element("geographicDescription", F.concat(F.lit("Study sites: "), F.col("_sites"))),
         F.lit("<boundingCoordinates>"),
-        _element("westBoundingCoordinate", F.col("west_text")), _element("eastBoundingCoordinate", F.col("east_text")),
-        _element("northBoundingCoordinate", F.col("north_text")), _element("southBoundingCoordinate", F.col("south_text")),
+        xml_element("westBoundingCoordinate", F.col("west_text")), xml_element("eastBoundingCoordinate", F.col("east_text")),
+        xml_element("northBoundingCoordinate", F.col("north_text")), xml_element("southBoundingCoordinate", F.col("south_text")),
         F.lit("</boundingCoordinates></geographicCoverage>"))
     tmp = F.concat(
-        F.lit("<temporalCoverage><rangeOfDates><beginDate>"), _element("calendarDate", F.col("beginDate").cast("string")),
-        F.lit("</beginDate><endDate>"), _element("calendarDate", F.col("endDate").cast("string")),
+        F.lit("<temporalCoverage><rangeOfDates><beginDate>"), xml_element("calendarDate", F.col("beginDate").cast("string")),
+        F.lit("</beginDate><endDate>"), xml_element("calendarDate", F.col("endDate").cast("string")),
         F.lit("</endDate></rangeOfDates></temporalCoverage>"))
     joined = (bounds_texts.withColumn("_k", one).join(temporal.withColumn("_k", one), "_k")
               .join(tx.withColumn("_k", one), "_k").join(places.withColumn("_k", one), "_k"))
-    general = _element("generalTaxonomicCoverage", F.concat(F.lit("Breeding birds; number of taxa: "), F.col("taxon_count").cast("string")))
+    general = xml_element("generalTaxonomicCoverage", F.concat(F.lit("Breeding birds; number of taxa: "), F.col("taxon_count").cast("string")))
     return joined.select(
         F.concat(F.lit("<coverage>"), geo, tmp, F.lit("<taxonomicCoverage>"), general, F.col("_taxa"),
                  F.lit("</taxonomicCoverage></coverage>")).alias("coverage_xml"),

@@ -32,21 +32,26 @@ def taxa_with_rank_value(taxon_information: DataFrame, backbone: DataFrame) -> D
     return taxon_information.join(b.drop("status", "matchtype").dropDuplicates(keys), keys, "left")
 
 
-def validate_coverage_document(xml_text: str) -> None:
-    """Check the coverage element against its schema: order, presence and value types."""
+def validate_coverage_document(xml_text: str, partial: bool = False) -> None:
+    """Check the coverage element against its schema: order, presence and value types.
+
+    A ``partial`` document may lack the dates or all bounds, where none are known.
+    """
     try:
         root = ET.fromstring(xml_text)
     except ET.ParseError as err:
         raise MetadataValidationError(f"not well-formed: {err}") from err
-    if root.tag != "coverage" or [c.tag for c in root] != ["geographicCoverage", "temporalCoverage", "taxonomicCoverage"]:
+    parts = ["geographicCoverage", "temporalCoverage", "taxonomicCoverage"]
+    undated = partial and root.find("temporalCoverage") is None
+    if root.tag != "coverage" or [c.tag for c in root] != [p for p in parts if not (undated and p == "temporalCoverage")]:
         raise MetadataValidationError("coverage must hold geographic, temporal and taxonomic parts in that order")
     for first in ("geographicCoverage/geographicDescription", "taxonomicCoverage/generalTaxonomicCoverage"):
         part = root.find(first.split("/")[0])
         if not len(part) or part[0].tag != first.split("/")[1] or not (part[0].text or "").strip():
             raise MetadataValidationError(f"{first} missing, empty or not first")
     box = root.find("geographicCoverage/boundingCoordinates")
-    values = {}
-    for tag, lo, hi in (("westBoundingCoordinate", -180, 180), ("eastBoundingCoordinate", -180, 180),
+    unplaced, values = partial and box is None, {}
+    for tag, lo, hi in () if unplaced else (("westBoundingCoordinate", -180, 180), ("eastBoundingCoordinate", -180, 180),
                         ("northBoundingCoordinate", -90, 90), ("southBoundingCoordinate", -90, 90)):
         el = box.find(tag) if box is not None else None
         if el is None or not _DECIMAL.match(el.text or ""):
@@ -54,10 +59,10 @@ def validate_coverage_document(xml_text: str) -> None:
         values[tag] = float(el.text)
         if not lo <= values[tag] <= hi:
             raise MetadataValidationError(f"{tag} out of range")
-    if values["southBoundingCoordinate"] > values["northBoundingCoordinate"]:
+    if not unplaced and values["southBoundingCoordinate"] > values["northBoundingCoordinate"]:
         raise MetadataValidationError("south bound lies north of the north bound")
     dates = [el.text for el in root.iter("calendarDate")]
-    if len(dates) != 2 or not all(d and _DATE.match(d) for d in dates) or dates[0] > dates[1]:
+    if not undated and (len(dates) != 2 or not all(d and _DATE.match(d) for d in dates) or dates[0] > dates[1]):
         raise MetadataValidationError("temporal coverage needs a begin and end date, in order")
     for tc in root.iter("taxonomicClassification"):
         if [c.tag for c in tc][:2] != ["taxonRankName", "taxonRankValue"]:

@@ -12,9 +12,11 @@ from nestcensus.operators.archive import (Archive, event_core_from_groups, occur
 from nestcensus.operators.broods import current_broods
 from nestcensus.operators.events import (ARCHIVE_BROOD_COLUMNS, box_facts, event_groups_of_boxes,
                                          event_information_from_groups)
+from nestcensus.operators.population import population_index, yearly_totals
 from nestcensus.operators.quality import BLOCKING_RULES, archive_checks, brood_rule_flags
 from nestcensus.operators.spatial import (LOCATION_INFORMATION_COLUMNS, attach_site_geography, box_codes_of,
                                          spatial_extent_of_codes)
+from nestcensus.operators.standardise import repair_counts, standardise_broods
 from nestcensus.operators.taxonomy import TAXON_COLUMNS, taxon_candidates
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS, require_columns
@@ -93,6 +95,27 @@ def quarantine_deliveries(t: Tables, directory: str) -> tuple[DataFrame, DataFra
     return spark.read.parquet(f"{base}/quarantined"), spark.read.parquet(f"{base}/accepted")
 
 
+def standardise_deliveries(t: Tables, directory: str) -> tuple[DataFrame, DataFrame]:
+    """The repaired brood table and the number of repairs per column, written below ``directory`` and read back.
+
+    The table (``broods``) keeps all columns, so it can take the place of the delivered one.
+    """
+    spark, base = t.brood.sparkSession, directory.rstrip("/")
+    standardise_broods(t.brood, t.box_location, t.pop_codes, t.species_codes).write.parquet(f"{base}/broods")
+    repaired = spark.read.parquet(f"{base}/broods")
+    repair_counts(repaired).write.parquet(f"{base}/repairs")
+    return repaired, spark.read.parquet(f"{base}/repairs")
+
+
+def write_population_index(brood: DataFrame, directory: str) -> tuple[DataFrame, DataFrame]:
+    """The population index (``index``) and the yearly totals per species (``totals``), written below ``directory`` and read back."""
+    spark, base = brood.sparkSession, directory.rstrip("/")
+    population_index(brood).write.parquet(f"{base}/index")
+    index = spark.read.parquet(f"{base}/index")
+    yearly_totals(index).write.parquet(f"{base}/totals")
+    return index, spark.read.parquet(f"{base}/totals")
+
+
 def publish_breeding_archive(t: Tables, directory: str, prefix: str = "breeding",
                              params: ArchiveParameters = DEFAULT_PARAMETERS) -> DataFrame:
     """Run the whole job and return the occurrence table as read back from its files."""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, quality, spatial,
-                                  taxonomy, trimming)
+                                  standardise, taxonomy, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
 from nestcensus.operators.archive import Archive
-from nestcensus.plans import metadata, publish
+from nestcensus.plans import metadata, owner_metadata, publish
 from nestcensus.schemas import OCCURRENCE_COLUMNS
 from nestcensus.session import stored, work_folder
 from nestcensus.sources import archive_io
@@ -225,6 +225,15 @@ def pairs_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.pairs_forecast(events.breeding_pairs(_brood(spark, folder)))
 
 
+def population_index(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_folder(spark, "population_index")
+    return publish.write_population_index(_brood(spark, folder), out)[0]
+
+
+def metadata_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    return owner_metadata.metadata_by_owner(read_tables(spark, folder), work_folder(spark, "metadata_by_owner"))
+
+
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_submissions(_brood(spark, folder))
 
@@ -265,6 +274,12 @@ def brood_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return held.select("BroodID", "SubmittedAt", F.explode("rules").alias("rule"))
 
 
+def standardise_broods(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    repaired, _ = publish.standardise_deliveries(t, work_folder(spark, "standardise_broods"))
+    return repaired.select(*standardise.STANDARD_COLUMNS)
+
+
 def duplicate_submissions_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_submissions_report(_brood(spark, folder))
 

@@ -40,27 +40,32 @@ def _relative(files: list[str], directory: str) -> list[str]:
 
 
 def descriptor_xml(event_columns: list[str], occurrence_columns: list[str], event_files: list[str],
-                   occurrence_files: list[str]) -> str:
+                   occurrence_files: list[str], separator: str = ",", quote: str = '"', header: bool = True) -> str:
     """The structural descriptor: row types, every part file and each column's term.
 
-    The core's column 0 is its id and the extension's column 0 links to it; fields are
-    comma-separated, quoted with '"', UTF-8, with one header line.
+    The core's id and the extension's link to it are the columns named eventID; files are UTF-8.
     """
-    dialect = ('encoding="UTF-8" fieldsTerminatedBy="," linesTerminatedBy="\\n" fieldsEnclosedBy="&quot;" '
-               'ignoreHeaderLines="1"')
+    dialect = (f'encoding="UTF-8" fieldsTerminatedBy={_attribute(separator)} linesTerminatedBy="\\n" '
+               f'fieldsEnclosedBy={_attribute(quote)} ignoreHeaderLines="{int(header)}"')
+    key, link = event_columns.index("eventID"), occurrence_columns.index("eventID")
     lines = ['<?xml version="1.0" encoding="UTF-8"?>', f'<archive xmlns="{TEXT_NS}">',
              f'  <core {dialect} rowType="{EVENT_ROW_TYPE}">', "    <files>"]
     lines += [f"      <location>{_escape(f)}</location>" for f in event_files]
-    lines += ["    </files>", '    <id index="0"/>']
+    lines += ["    </files>", f'    <id index="{key}"/>']
     lines += [f'    <field index="{i}" term={quoteattr(term_iri(c))}/>' for i, c in enumerate(event_columns)]
     lines += ["  </core>", f'  <extension {dialect} rowType="{OCCURRENCE_ROW_TYPE}">', "    <files>"]
     lines += [f"      <location>{_escape(f)}</location>" for f in occurrence_files]
-    lines += ["    </files>", '    <coreid index="0"/>']
-    lines += [f'    <field index="{i}" term={quoteattr(term_iri(c))}/>' for i, c in enumerate(occurrence_columns) if i > 0]
+    lines += ["    </files>", f'    <coreid index="{link}"/>']
+    lines += [f'    <field index="{i}" term={quoteattr(term_iri(c))}/>' for i, c in enumerate(occurrence_columns) if i != link]
     lines += ["  </extension>", "</archive>"]
     return "\n".join(lines) + "\n"
 
 
+def _attribute(text: str) -> str:
+    """A delimiter as a quoted attribute; a tab is named, not written."""
+    return '"' + _escape(text).replace('"', "&quot;").replace("\t", "\\t") + '"'
+
+
 def _escape(text: str) -> str:
     return text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
