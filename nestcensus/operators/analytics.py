@@ -125,14 +125,18 @@ def site_coverage_summary(pairs: DataFrame, pop_codes: DataFrame) -> DataFrame:
                                                    "last_season", "events", "species", "total_pairs")
 
 
-def pairs_forecast(pairs: DataFrame, fading: float = 0.8, damping: float = 0.5) -> DataFrame:
-    """Next season's pairs per site and species from a damped linear trend over the whole series.
+def pairs_forecast(counts: DataFrame, fading: float = 0.8, damping: float = 0.5) -> DataFrame:
+    """The pairs per site and species in the season after the newest one, from a damped linear trend over the whole series.
+
+    ``counts`` has a row per species and counted site-season, also those without pairs (see
+    ``population.counted_cells``). Series that end early are forecast for the same season.
 
     The trend is fitted by weighted least squares; each season counts ``fading`` times as
     much as the one after it. It is damped towards the weighted mean, and the forecast is
     never below 0. ``residual_spread`` is the weighted root mean square residual.
     """
-    p = pairs.where(F.col("BreedingSeason").isNotNull() & F.col("PopID").isNotNull() & F.col("Species").isNotNull())
+    p = counts.dropna(subset=["PopID", "Species", "BreedingSeason"])
+    newest = p.agg(F.max("BreedingSeason")).first()[0]
     x, y = (F.col("BreedingSeason") - 2000).cast("double"), F.col("n").cast("double")
     w = F.pow(F.lit(1 / fading), x)
     sums = p.groupBy("PopID", "Species").agg(
@@ -144,7 +148,7 @@ def pairs_forecast(pairs: DataFrame, fading: float = 0.8, damping: float = 0.5)
         "_cxy": F.col("_xy") / F.col("_w") - F.col("_xm") * F.col("_ym"),
         "_vy": F.col("_yy") / F.col("_w") - F.col("_ym") * F.col("_ym")})
     slope = F.when(F.col("seasons_used") > 1, F.try_divide("_cxy", "_vx")).otherwise(0.0)
-    following = F.col("last_season") + 1
+    following = F.lit(newest) + 1
     forecast = F.col("_ym") + F.col("_slope") * (following - 2000 - F.col("_xm")) * damping
     return fit.withColumn("_slope", slope).select(
         "PopID", "Species", "last_season", "last_n", "seasons_used", following.cast("int").alias("forecast_season"),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -77,17 +74,13 @@ def document_column() -> Column:
                        F.coalesce(F.array_join("taxa", ""), F.lit(""))))
 
 
-@F.pandas_udf(StringType())
-def validation_error(documents: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Why a document isn't valid, or null."""
-    def check(text: str) -> str | None:
-        try:
-            validate_coverage_document(text, partial=True)
-        except MetadataValidationError as error:
-            return str(error)
-
-    for texts in documents:
-        yield texts.map(check)
+@F.udf(StringType())
+def validation_error(document: str) -> str | None:
+    """Why a document isn't valid, or null; called once per custodian."""
+    try:
+        validate_coverage_document(document, partial=True)
+    except MetadataValidationError as error:
+        return str(error)
 
 
 def write_owner_documents(described: DataFrame, directory: str) -> None:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, quality, spatial,
-                                  standardise, taxonomy, trimming)
+from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, population, quality,
+                                  spatial, standardise, taxonomy, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
 from nestcensus.operators.archive import Archive
 from nestcensus.plans import metadata, owner_metadata, publish
@@ -222,7 +222,7 @@ def site_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pairs_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.pairs_forecast(events.breeding_pairs(_brood(spark, folder)))
+    return analytics.pairs_forecast(stored(population.counted_cells(_brood(spark, folder)), "counted_cells"))
 
 
 def population_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from xml.sax.saxutils import quoteattr
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from nestcensus.schemas import EVENT_DDL, EVENT_ROW_TYPE, OCCURRENCE_DDL, OCCURRENCE_ROW_TYPE, term_iri
 from nestcensus.sources.csv import read_csv_folder, write_csv_folder
@@ -120,8 +120,16 @@ class RoundTripError(RuntimeError):
 
 
 def check_round_trip(original: DataFrame, written: DataFrame) -> None:
-    """Compare two tables by their row count and the sum of their row hashes, in any row order."""
-    digest = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in original.columns]).cast("decimal(38,0)"))).first()
+    """Compare two tables by their row count and the sum of their row hashes, in any row order.
+
+    An empty field stands for null and for empty text alike, so these count as equal.
+    """
+    def value(field):
+        held = F.col(f"`{field.name}`")
+        return F.nullif(held, F.lit("")) if isinstance(field.dataType, StringType) else held
+
+    row = F.xxhash64(*map(value, original.schema.fields)).cast("decimal(38,0)")
+    digest = lambda df: df.agg(F.count(F.lit(1)), F.sum(row)).first()
     before, after = digest(original), digest(written)
     if before != after:
         raise RoundTripError(f"{before[0]} rows written, {after[0]} read back, or their values differ")

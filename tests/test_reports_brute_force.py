@@ -5,15 +5,19 @@ import xml.etree.ElementTree as ET
 
 import numpy as np
 
-from nestcensus.operators import analytics, events, models, spatial
+from nestcensus.operators import broods, events, models, spatial
 from nestcensus.plans import queries as q
 from nestcensus.sources.tables import read_tables
 
 
 def test_pairs_forecast_matches_pandas(spark, small):
     t = read_tables(spark, small)
+    counted = broods.current_broods(t.brood).select("PopID", "BreedingSeason").dropna().distinct().toPandas()
     pairs = events.breeding_pairs(t.brood).toPandas().dropna(subset=["PopID", "Species", "BreedingSeason"])
-    got = {(r["PopID"], r["Species"]): r for r in analytics.pairs_forecast(events.breeding_pairs(t.brood)).collect()}
+    series = pairs[["PopID", "Species"]].drop_duplicates().merge(counted, on="PopID")
+    pairs = series.merge(pairs, how="left", on=["PopID", "Species", "BreedingSeason"]).fillna({"n": 0})
+    newest = int(pairs["BreedingSeason"].max())
+    got = {(r["PopID"], r["Species"]): r for r in q.pairs_forecast(spark, small).collect()}
     assert len(got) == pairs.groupby(["PopID", "Species"]).ngroups
     for (pop, sp), g in pairs.groupby(["PopID", "Species"]):
         x, y = g["BreedingSeason"].astype(float).to_numpy(), g["n"].astype(float).to_numpy()
@@ -21,9 +25,9 @@ def test_pairs_forecast_matches_pandas(spark, small):
         w = 0.8 ** (last - x)
         xm, ym = np.average(x, weights=w), np.average(y, weights=w)
         slope = np.average((x - xm) * (y - ym), weights=w) / np.average((x - xm) ** 2, weights=w) if len(x) > 1 else 0.0
-        expect = max(0.0, ym + slope * (last + 1 - xm) * 0.5)
+        expect = max(0.0, ym + slope * (newest + 1 - xm) * 0.5)
         r = got[(pop, sp)]
-        assert r["last_season"] == last and r["forecast_season"] == last + 1
+        assert r["last_season"] == last and r["forecast_season"] == newest + 1
         assert abs(r["forecast_n"] - round(expect, 2)) <= 0.011
 
 

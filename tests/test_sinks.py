@@ -73,6 +73,15 @@ def test_archive_files_and_descriptor(spark, scratch):
     assert [r[0] for r in protocol] == ['Weekly checks, "standard" method']
 
 
+def test_an_empty_text_is_written_as_an_empty_field(spark, scratch):
+    a = map_to_archive(fixture_tables(spark))
+    occurrence = a.occurrence.withColumn("vernacularName", F.lit(""))
+    written = archive_io.write_archive(a.event, occurrence, scratch, "breeding")
+    found = archive_io.read_occurrence(spark, written.occurrence_dir)
+    archive_io.check_round_trip(occurrence, found)
+    assert found.where("vernacularName IS NOT NULL").count() == 0
+
+
 def test_side_tables_replace_on_rewrite(spark, scratch):
     t = fixture_tables(spark)
     a = map_to_archive(t)
