@@ -49,7 +49,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, max_labe
     if len(seen) < 2:
         only = int(seen[0]) if seen else 0
         return words.select("doc_id", F.size("words").alias("tokens"), F.array(*[F.lit(float(k == only)) for k in range(domains)]).alias("posterior"))
-    model = LogisticRegression(family="multinomial", labelCol="domain", regParam=0.01, maxIter=60).fit(sample)
+    # Every partition sends a gradient of all features in every step; the bounded sample needs only a few.
+    model = LogisticRegression(family="multinomial", labelCol="domain", regParam=0.01, maxIter=60).fit(sample.coalesce(4))
     posterior = vector_to_array("probability")
     return model.transform(features(words)).select(
         "doc_id", F.size("words").alias("tokens"),
