@@ -75,7 +75,7 @@ def document_column() -> Column:
 
 
 @F.udf(StringType())
-def validation_error(document: str) -> str | None:
+def validation_error(document):
     """Why a document isn't valid, or null; called once per custodian."""
     try:
         validate_coverage_document(document, partial=True)
