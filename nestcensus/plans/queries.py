@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcensus.operators import (analytics, approx, archive, breeding, broods, coverage, events, graph, models, population, quality,
-                                  spatial, standardise, taxonomy, trimming)
+from nestcensus.operators import (analytics, approx, archive, box_sketches, breeding, broods, coverage, cube, events, graph, models,
+                                  overlaps, population, quality, site_geometry, spatial, standardise, taxonomy, timeline, trimming)
 from nestcensus.params import DEFAULT_PARAMETERS as P
 from nestcensus.operators.archive import Archive
 from nestcensus.plans import metadata, owner_metadata, publish
@@ -340,3 +340,30 @@ def pairs_by_female_ring(spark: SparkSession, folder: str) -> DataFrame:
 def archive_row_counts_by_site(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return breeding.archive_row_counts_by_site(t.brood, t.species_codes, t.backbone)
+
+
+def pairs_as_known_at(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.pairs_as_known_at(_brood(spark, folder))
+
+
+def overlapping_clutches(spark: SparkSession, folder: str) -> DataFrame:
+    return overlaps.overlapping_clutches(_brood(spark, folder))
+
+
+def occurrence_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return cube.occurrence_cube(t.brood, t.box_location, t.pop_codes)
+
+
+def smallest_site_circle(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return site_geometry.site_circles(site_geometry.located_boxes(t.brood, t.box_location))
+
+
+def boxes_nearer_other_site(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return site_geometry.boxes_nearer_other_site(t.brood, t.box_location, t.pop_codes)
+
+
+def shared_box_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    return box_sketches.shared_boxes(stored(box_sketches.box_summaries(_brood(spark, folder)), "box_summaries"))
