@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -269,5 +270,32 @@ def test_license_notices(spark):
     rows = [(1, "text\nLicensed under CC BY-NC 4.0."), (2, "This work is licensed under the GNU General Public License, version 2."),
             (3, "released under the MIT license"), (4, "Licensed under the Some Other License, Version 9."), (5, None), (6, "plain"),
             (7, "Note: Licensed under the Apache License, Version 2.0. Enjoy")]
-    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")), "line", "license")
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(given), "line", "license")
     assert found == {1: (1, "CC-BY-NC-4.0"), 2: (0, "GPL-2.0"), 3: (0, "MIT"), 4: (0, None), 7: (0, "Apache-2.0")}
+    assert licenses.scan_licenses(empty(given)).count() == 0
+    twice = given.where("doc_id = 3").withColumns({"license": F.lit("x"), "line": F.lit("y")})
+    assert licenses.scan_licenses(twice.union(twice)).count() == 2
+
+
+def wrapped(template, width=70, mark=""):
+    return "\n".join(mark + line for line in textwrap.wrap(licenses.TEMPLATES[template][0], width))
+
+
+@pytest.mark.parametrize("text, expected", [
+    (f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{wrapped('MIT')}", {"MIT"}),
+    (wrapped("BSD-2-Clause"), {"BSD-2-Clause"}),
+    (wrapped("BSD-3-Clause", 60, " * "), {"BSD-3-Clause"}),
+    (wrapped("LGPL-3.0-or-later", 75, "# "), {"LGPL-3.0-or-later"}),
+    ("SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+    ("// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)", {"MIT", "GPL-2.0-or-later"}),
+    ("Licensed under the GNU General Public License, version 2 or any later version.", {"GPL-2.0-or-later"}),
+    ("GPL-3.0+ license", {"GPL-3.0-or-later"}),
+    ("GNU General Public License, version 3.1", {None}),
+    ("This is not licensed under CC BY 4.0.", {None}),
+    ("Released under the MIT License and CC BY 4.0.", {"MIT", "CC-BY-4.0"}),
+    ("word " * 30_000 + "Released under the MIT License." + " word" * 30_000, {"MIT"}),
+], ids=range(12))
+def test_every_license_of_a_text(text, expected):
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, 0.2)
+    assert {row[1] for block in licenses.license_blocks(text) for row in finder.licenses(*block)} == expected
