@@ -7,8 +7,9 @@ are committed under a number; repeating one changes nothing, and a batch that fa
 between its two writes is completed when it is repeated.
 
 Defined cases: null text has no tokens but counts as a document. Null sources and languages
-form their own totals. Of several changes to one document in a batch, a deletion wins, then
-the greatest text. Deleting an unknown document changes nothing.
+form their own totals. Of several changes to one document in a batch, the last by the column named
+as ``order`` counts; among equal ones, or without such a column, a deletion wins, then the text
+with most tokens. Deleting an unknown document changes nothing, nor does an empty batch.
 """
 
 from __future__ import annotations
@@ -54,18 +55,19 @@ class TokenLedger:
         self.sums = BatchLog(spark, f"{folder}/totals")
         self.spark, self.ranks_file, self.version = spark, ranks_file, version
 
-    def apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Commit ``changes``: ``doc_id, source, lang, text, deleted``."""
+    def apply(self, batch_id: int, changes: DataFrame, order: str | None = None) -> None:
+        """Commit ``changes``: ``doc_id, source, lang, text, deleted``, and the column ``order`` if changes follow each other."""
         if batch_id not in self.entries.committed_ids():
-            self.entries.append(batch_id, self._signed(changes))
+            self.entries.append(batch_id, self._signed(changes, order))
         if batch_id not in self.sums.committed_ids():
             own = self.entries.read().where(F.col("batch_id") == batch_id)
             self.sums.append(batch_id, own.groupBy(*KEYS).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")))
 
-    def _signed(self, changes: DataFrame) -> DataFrame:
-        narrow = changes.select("doc_id", "source", "lang", "text", F.coalesce("deleted", F.lit(False)).alias("deleted"))
+    def _signed(self, changes: DataFrame, order: str | None) -> DataFrame:
+        narrow = changes.select("doc_id", "source", "lang", "text", F.coalesce("deleted", F.lit(False)).alias("deleted"),
+                                (F.col(order) if order else F.lit(0)).alias("_order"))
         counted = count_tokens(narrow.withColumn("text", F.when(~F.col("deleted"), F.col("text"))), self.ranks_file)
-        last = counted.groupBy("doc_id").agg(F.max(F.struct("deleted", "tokens", "source", "lang")).alias("c"))
+        last = counted.groupBy("doc_id").agg(F.max(F.struct("_order", "deleted", "tokens", "source", "lang")).alias("c"))
         new = last.where("NOT c.deleted").select("doc_id", "c.source", "c.lang", F.lit(self.version).alias("version"),
                                                  F.lit(1).cast("long").alias("docs"), "c.tokens")
         before = self.entries.read()
