@@ -98,12 +98,16 @@ def _anchors(fingerprint: Column, max_distance: int) -> Column:
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``a, b`` of different fingerprints (each listed once in ``prints``) within ``max_bits`` bits."""
+    """Pairs ``a, b`` of different fingerprints (each listed once in ``prints``) within ``max_bits`` bits.
+
+    Both sides are many times larger than ``prints``, which Spark's size estimate of an
+    exploded array leaves out, so they are joined by sorting and never broadcast.
+    """
     reach = COVERING_RADIUS + max_bits // len(SEGMENTS)
     homes = prints.select(F.col("fingerprint").alias("a"), F.explode(_anchors(F.col("fingerprint"), COVERING_RADIUS)).alias("cell"))
     copies = prints.select(F.col("fingerprint").alias("b"), F.explode(_anchors(F.col("fingerprint"), reach)).alias("cell"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_bits)
-    return homes.join(copies, (homes["cell"] == copies["cell"]) & near).select(
+    return homes.join(copies.hint("merge"), (homes["cell"] == copies["cell"]) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
