@@ -111,6 +111,12 @@ def test_close_fingerprints_miss_no_pair_at_the_limit(spark):
     assert {(r["a"], r["b"]) for r in found.collect()} == {tuple(sorted((signed(a), signed(b)))) for a, b in zip(base, near)}
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark):
+    few = spark.range(100).select(F.col("id").alias("fingerprint"))
+    plan = simhash.close_fingerprints(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_decontamination_matches_a_scan(spark, docs, texts):
     phrase = " ".join(texts[5].split()[10:24])
     items = {1: phrase.upper() if phrase.isascii() else phrase, 2: "two WORDS!", 3: None, 4: "", 5: "no such words here", 6: "two words"}
