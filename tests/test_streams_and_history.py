@@ -51,6 +51,26 @@ def test_pair_counts_stream_survives_failed_batch(spark, tables, scratch, monkey
     _same(jobs.read_breeding_pairs(spark, f"{scratch}/t"), events.breeding_pairs(tables.brood))
 
 
+def test_pair_counts_compare_versions_without_python(spark, tables):
+    counted = jobs.newer_versions(tables.brood.where("SubmittedAt < '2015-01-01'"), None)
+    plan = jobs.newer_versions(tables.brood, counted)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_corrections_move_a_clutch_between_groups(spark, scratch):
+    def deliver(wave, *rows):
+        columns = "BroodID string, PopID string, BreedingSeason int, ClutchType_calculated string, day string"
+        sent = spark.createDataFrame(rows, columns).withColumn("SubmittedAt", F.col("day").cast("timestamp_ntz")).drop("day")
+        sent.withColumn("Species", F.lit("s")).write.parquet(f"{scratch}/src/w={wave}")
+        jobs.stream_breeding_pairs(jobs.brood_stream(spark, f"{scratch}/src/w=*"), f"{scratch}/t", f"{scratch}/c")
+        return {(r["PopID"], r["BreedingSeason"]): r["n"] for r in jobs.read_breeding_pairs(spark, f"{scratch}/t").collect()}
+
+    a, b = ("a", "X", 2001, "first", "2001-07-01"), ("b", "X", 2001, "first", "2001-07-02")
+    assert deliver(0, a, b, a, (None, None, None, "first", "2001-07-01")) == {("X", 2001): 2, (None, None): 1}
+    assert deliver(1, a, ("b", "Y", 2001, "first", "2002-01-01")) == {("X", 2001): 1, ("Y", 2001): 1, (None, None): 1}
+    assert deliver(2, b, ("a", "X", 2001, "second", "2002-01-01")) == {("Y", 2001): 1, (None, None): 1}
+
+
 def test_ingest_and_monitors(spark, tables, scratch, small):
     _deliver(tables.brood, f"{scratch}/src", 3)
     stream = jobs.brood_stream(spark, f"{scratch}/src", 1)
