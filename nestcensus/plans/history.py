@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nestcensus.functions import event_id
 from nestcensus.operators.archive import event_core_from_groups
 from nestcensus.operators.broods import FIRST, current_broods
-from nestcensus.operators.events import GROUP_KEYS, box_facts, event_groups_of_boxes
+from nestcensus.operators.events import ARCHIVE_BROOD_COLUMNS, GROUP_KEYS, box_facts, event_groups_of_boxes
 from nestcensus.operators.spatial import box_codes_of, spatial_extent_of_codes
 from nestcensus.params import DEFAULT_PARAMETERS, ArchiveParameters
 from nestcensus.schemas import EVENT_COLUMNS
@@ -122,8 +122,9 @@ class BroodStore:
         return self.log.append(batch_id, current_broods(submissions))
 
     def table(self, up_to: int | None = None, only: set[int] | None = None) -> DataFrame:
-        rows = self.log.read(up_to, only)
-        return current_broods(rows.drop("batch_id"))
+        rows = self.log.read(up_to, only).drop("batch_id")
+        # A batch is stored with one row per clutch, so one alone is current as it is.
+        return rows if only is not None and len(only) == 1 else current_broods(rows)
 
 
 def merge_brood_submissions(store: BroodStore, initial: DataFrame | None,
@@ -145,7 +146,7 @@ def _first(current: DataFrame) -> DataFrame:
 class EventTable:
     """The published Event table kept current by upserts and deletes keyed by eventID.
 
-    Alongside it the job keeps the brood store. A batch affects the groups its
+    Alongside it the job keeps the brood store, with only the columns that events need. A batch affects the groups its
     BroodIDs left or joined, and every event of a site whose uncertainty changed.
     """
 
@@ -172,8 +173,8 @@ class EventTable:
         """Publish batch 0: the full event table of the initial broods."""
         if self.events.has(0):
             return
-        self.broods.initialise(table)
-        broods = self.broods.table(0)
+        self.broods.initialise(table.select(*ARCHIVE_BROOD_COLUMNS))
+        broods = self.broods.table(only={0})
         self.events.append(0, self._event_rows(broods, self._uncertainty(broods), None))
 
     def _event_rows(self, current: DataFrame, unc: DataFrame, affected: DataFrame | None) -> DataFrame:
@@ -201,7 +202,7 @@ class EventTable:
             return None
         if before is None:
             before = self.broods.table(only=published)
-        self.broods.merge(batch_id, submissions)
+        self.broods.merge(batch_id, submissions.select(*ARCHIVE_BROOD_COLUMNS))
         after = self.broods.table(only=published | {batch_id}).persist()
         touched = submissions.select("BroodID").distinct()
         keys = [_first(x).join(touched, "BroodID", "left_semi").select(*GROUP_KEYS) for x in (before, after)]

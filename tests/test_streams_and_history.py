@@ -119,6 +119,13 @@ def test_incremental_refresh_equals_rebuild(spark, tables, scratch):
     _same(again, got)
 
 
+def test_event_table_stores_only_what_events_need(spark, tables, scratch):
+    t = EventTable(spark, scratch, tables.box_location, tables.pop_codes, tables.extent_overrides)
+    t.publish_initial(tables.brood)
+    assert set(t.broods.table().columns) == set(events.ARCHIVE_BROOD_COLUMNS)
+    assert "Window" not in t.broods.table(only={0})._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archive_diff_kinds(spark):
     prev = spark.createDataFrame([("e1", 1, "a"), ("e2", 2, None), ("e3", 3, "c")], "eventID string, n int, d string")
     cur = spark.createDataFrame([("e1", 1, "a"), ("e2", 2, "b"), ("e4", 4, "d")], "eventID string, n int, d string")
