@@ -57,6 +57,14 @@ def test_pair_counts_compare_versions_without_python(spark, tables):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_commits_are_read_without_python(spark, scratch):
+    log = BatchLog(spark, scratch)
+    assert log.last_committed() is None and log.append(3, spark.range(2)) and not log.append(3, spark.range(2))
+    assert log.last_committed() == 3 and log.read().count() == 2
+    for commits in (BatchLog(spark, f"{scratch}/none").commits(), log._marker(1, "a")):
+        assert "ExistingRDD" not in commits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_corrections_move_a_clutch_between_groups(spark, scratch):
     def deliver(wave, *rows):
         columns = "BroodID string, PopID string, BreedingSeason int, ClutchType_calculated string, day string"
