@@ -31,6 +31,9 @@ WINDOW = 100
 MARKER = 16
 #: Bytes of text that are cut at a time, and that are gathered before blocks are dealt out.
 PIECE, GATHERED = 1 << 20, 1 << 24
+#: Bytes of text whose blocks one bucket takes on average, and buckets that one task takes. Larger buckets
+#: leave the processor's caches and take more than twice as long for the same text.
+BUCKET_BYTES, TASK_BUCKETS = 1 << 22, 4
 #: Odd multipliers that spread bits.
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 BLOCK = np.dtype([("marker", "u8"), ("content", "u8"), ("doc", "i8"), ("start", "i8"), ("windows", "i4")])
@@ -117,9 +120,8 @@ def _merge_equal(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return order, lead, (b["doc"] != first["doc"]) | (b["start"] != first["start"])
 
 
-def _gather(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    shift = begin - np.cumsum(lengths) + lengths
-    return data[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+def _gather(data: bytes, begin: np.ndarray, lengths: np.ndarray) -> bytes:
+    return b"".join([data[a:b] for a, b in zip(begin.tolist(), (begin + lengths).tolist())])
 
 
 def _deal(blocks: np.ndarray, begin: np.ndarray, data: np.ndarray, buckets: int, window: int) -> pa.RecordBatch:
@@ -128,17 +130,17 @@ def _deal(blocks: np.ndarray, begin: np.ndarray, data: np.ndarray, buckets: int,
     order, repeat = order[lead | moved], moved[lead | moved]
     blocks, begin = blocks[order], begin[order]
     bucket = (blocks["marker"] >> np.uint64(16)) % np.uint64(buckets)
-    order = np.lexsort((repeat, bucket))
+    order = np.lexsort((begin, repeat, bucket))  # in the order of the text, which compresses best
     blocks, begin, repeat, bucket = blocks[order], begin[order], repeat[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-    pack, numbers, parcels = zstandard.ZstdCompressor(level=3), [], []
+    pack, text, numbers, parcels = zstandard.ZstdCompressor(level=3), data.tobytes(), [], []
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         led = a + int(np.count_nonzero(~repeat[a:b]))
-        content = _gather(data, begin[a:led], blocks["windows"][a:led].astype(np.int64) + window - 1)
+        content = _gather(text, begin[a:led], blocks["windows"][a:led].astype(np.int64) + window - 1)
         head = np.array([led - a, b - a], np.int64).tobytes()
         columns = b"".join(np.ascontiguousarray(blocks[name][a:b]).tobytes() for name in BLOCK.names)
         numbers.append(int(bucket[a]))
-        parcels.append(pack.compress(head + columns + content.tobytes()))
+        parcels.append(pack.compress(head + columns + content))
     return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(parcels, pa.binary())], ["bucket", "parcel"])
 
 
@@ -165,7 +167,7 @@ def _compare(blocks: np.ndarray, begin: np.ndarray, data: np.ndarray, window: in
     starts = np.cumsum(lengths + 1) - lengths - 1
     free = np.zeros(len(gathered), bool)
     free[starts + lengths] = True
-    gathered[~free] = _gather(data, begin, lengths)
+    gathered[~free] = np.frombuffer(_gather(data.tobytes(), begin, lengths), np.uint8)
     order = sorted_suffixes(gathered, starts, lengths, blocks["windows"], window)
     owner = np.searchsorted(starts, order, "right") - 1
     whole = order - starts[owner] < blocks["windows"][owner]
@@ -206,10 +208,12 @@ def _bucket_repeats(parcels: list[bytes], window: int) -> Iterator[pa.RecordBatc
 def repeated_ranges(docs: DataFrame, window: int = WINDOW, buckets: int | None = None) -> DataFrame:
     """``doc_id, start, stop``: byte ranges covered by strings that also start earlier; ranges may overlap.
 
-    ``buckets`` should grow with the text (about 20 MB of text each); the default is four
-    per shuffle partition.
+    The default number of ``buckets`` grows with the text, and so does the number of
+    tasks that compare them: on a larger corpus each task stays as short and as small.
     """
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(1 + size // BUCKET_BYTES, TASK_BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -228,7 +232,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, buckets: int | None =
         return pa.Table.from_batches(_bucket_repeats(group.column("parcel").to_pylist(), window))
 
     parcels = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "bucket int, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(compare, "doc_id long, start long, stop long")
+    return parcels.repartition(-(-buckets // TASK_BUCKETS), "bucket").groupBy("bucket").applyInArrow(compare, "doc_id long, start long, stop long")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, buckets: int | None = None, carried: str | None = None) -> DataFrame:

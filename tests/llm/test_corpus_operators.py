@@ -88,6 +88,14 @@ def test_long_texts_are_cut_without_losing_matches(spark):
     assert by_id(repeated_passages.remove_repeats(pair).withColumn("left", F.octet_length("kept")), "left") == {1: (2_500_000,), 2: (0,)}
 
 
+def test_tasks_that_compare_passages_grow_with_the_text(docs, monkeypatch):
+    few = repeated_passages.repeated_ranges(docs)
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 1 << 6)
+    many = repeated_passages.repeated_ranges(docs)
+    assert many.rdd.getNumPartitions() > 2 * few.rdd.getNumPartitions()
+    assert sum(stop - start for _, start, stop in many.collect()) == sum(stop - start for _, start, stop in few.collect()) > 0
+
+
 def test_simhash_components_match_all_pairs(docs, texts):
     found = by_id(simhash.near_duplicates(docs), "fingerprint", "component_id")
     assert found.keys() == texts.keys()
