@@ -65,6 +65,20 @@ def test_commits_are_read_without_python(spark, scratch):
         assert "ExistingRDD" not in commits._jdf.queryExecution().executedPlan().toString()
 
 
+def test_late_counts_take_repeats_once_and_hold_no_state(spark, scratch):
+    def deliver(wave, *rows):
+        sent = spark.createDataFrame(rows, "BroodID string, day string").select(
+            "BroodID", F.col("day").cast("timestamp_ntz").alias("SubmittedAt"), F.lit("X").alias("PopID"), F.lit(2001).alias("BreedingSeason"))
+        sent.write.parquet(f"{scratch}/src/w={wave}")
+        query = jobs.stream_late_submissions(jobs.brood_stream(spark, f"{scratch}/src/w=*"), f"{scratch}/t", f"{scratch}/c")
+        assert not query.lastProgress["stateOperators"]
+        return [tuple(r) for r in jobs.read_late_submissions(spark, f"{scratch}/t").collect()]
+
+    a, b, undated = ("a", "2003-01-02"), ("b", "2001-07-01"), (None, None)
+    assert deliver(0, a, a, b, undated) == [("X", 2001, 3, 1, 1)]
+    assert deliver(1, a, undated, ("a", "2003-01-03"), (None, "2001-07-01")) == [("X", 2001, 5, 2, 2)]
+
+
 def test_corrections_move_a_clutch_between_groups(spark, scratch):
     def deliver(wave, *rows):
         columns = "BroodID string, PopID string, BreedingSeason int, ClutchType_calculated string, day string"
