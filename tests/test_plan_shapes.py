@@ -3,7 +3,9 @@ rows into one partition."""
 
 import pytest
 
+from nestcensus.operators import models
 from nestcensus.plans import queries as q
+from nestcensus.sources.tables import read_tables
 
 
 def _plan(df) -> str:
@@ -58,3 +60,8 @@ def test_the_published_tables_never_read_the_feed_again(spark, small):
     archive = map_to_archive(read_tables(spark, small))
     for df in (archive.event, archive.occurrence, archive.taxon_information, archive.location_information, q.event_core(spark, small)):
         assert not any(path.endswith("/brood.parquet") for path in df.inputFiles())
+
+
+def test_clutch_features_find_current_broods_once(spark, small):
+    plan = models.clutch_features(read_tables(spark, small).brood)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
