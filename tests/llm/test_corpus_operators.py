@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions and exact round trips on small made-up tables."""
 
 import hashlib
+import math
 import random
 import re
 import textwrap
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,9 +225,52 @@ def test_language_model_separates_held_out_labels(spark, medium):
 
 
 def test_language_model_probabilities_sum_to_one(docs):
-    bits = language_model.surprise_table(language_model.train(docs))
-    sums = (2.0 ** -bits.reshape(-1, 64)).sum(axis=1)
-    assert abs(sums - 1).max() < 1e-3
+    levels = language_model.probabilities(docs)
+    assert len(levels) == language_model.ORDER
+    for level in levels:  # the known words after each context, and its weight times what the shorter context gives to all others
+        sums = level.groupBy("context").agg((F.sum("p") + F.first("weight") * (1 - F.sum("lower"))).alias("sum"))
+        assert sums.agg(F.max(F.abs(F.col("sum") - 1))).first()[0] < 1e-3
+
+
+def kneser_ney(trained, order):
+    """The probability of a word after others, counted in plain dictionaries."""
+    counts = [Counter() for _ in range(order)]
+    for words in trained:
+        counts[-1].update(tuple(words[i:i + order]) for i in range(len(words) - order + 1))
+    for k in range(order - 1, 0, -1):
+        counts[k - 1] = Counter(gram[1:] for gram in counts[k])
+    cuts, after = [], []
+    for level in counts:
+        n = [sum(c == k for c in level.values()) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if all(n[1:]) else None
+        cuts.append([min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3)] if y else [0.5, 0.75, 0.9])
+        after.append(defaultdict(list))
+        for gram, c in level.items():
+            after[-1][gram[:-1]].append(c)
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        k, known = len(gram) - 1, after[len(gram) - 1].get(gram[:-1])
+        if not known:
+            return p(gram[1:])
+        cut = lambda c: cuts[k][min(c, 3) - 1]
+        c = counts[k][gram]
+        return ((c - cut(c) if c else 0) + sum(map(cut, known)) * p(gram[1:])) / sum(known)
+
+    return p
+
+
+@pytest.mark.parametrize("frequent", [0, 300, 1_000_000])
+def test_perplexities_match_a_model_of_word_sequences(docs, texts, frequent, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    order = language_model.ORDER
+    padded = {i: ["<s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for i, t in texts.items()}
+    p = kneser_ney([words for i, words in padded.items() if i % 2], order)
+    found = by_id(language_model.perplexities(docs, language_model.train(docs.where("doc_id % 2 = 1"))), "perplexity")
+    for i, words in padded.items():
+        bits = [-math.log2(p(tuple(words[k - order + 1:k + 1]))) for k in range(order - 1, len(words))]
+        assert found[i][0] == (pytest.approx(2 ** (sum(bits) / len(bits)), rel=1e-6) if len(bits) > 1 else None)
 
 
 def test_language_model_accepts_odd_rows_and_missing_trust(docs, texts):
