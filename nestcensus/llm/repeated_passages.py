@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from nestcensus.llm.common import slices_by_bytes, stored, table, text_buffer
 from nestcensus.llm.suffix_array import share_prefix, sorted_suffixes
+from nestcensus.session import shuffles_freed
 
 WINDOW = 100
 MARKER = 16
@@ -212,7 +213,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, buckets: int | None =
     tasks that compare them: on a larger corpus each task stays as short and as small.
     """
     if buckets is None:
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        with shuffles_freed(docs.sparkSession):
+            size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = max(1 + size // BUCKET_BYTES, TASK_BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import math
 import random
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from nestcensus.llm import (
     decontamination, language_model, licenses, mixing, quality_rules, repeated_passages, simhash, url_filter, warc)
+from nestcensus.session import FREE_SHUFFLES
 
 DOCS = "doc_id long, text string, lang string, source string, spans string, items string"
 
@@ -67,6 +69,18 @@ def test_repeated_rows_of_one_document_lose_nothing(spark):
             (1, len(text)), (1, len(text)), (2, 0)]
 
 
+def test_search_for_repeats_leaves_no_shuffled_text_on_disk(spark, docs):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffled()
+    repeated_passages.remove_repeats(docs)  # finds the repeats; only the texts are left to be cut
+    until = time.time() + 20
+    while (left := shuffled() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(FREE_SHUFFLES, None) != "true"  # other queries keep the session's setting
+
+
 def test_pipeline_stages_keep_the_number_of_repeated_rows(spark, medium):
     text = " ".join(map(str, range(200)))
     twice = spark.createDataFrame([(1, text, len(text))] * 2 + [(2, text + " end", len(text) + 4)], "doc_id long, text string, n_chars long")
